@@ -13,7 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stationmaster.plans import bookings as bk
+from stationmaster.plans import customers as cu
+from stationmaster.plans import distribution as ds
+from stationmaster.plans import passengers as ps
+from stationmaster.plans import quality as ql
+from stationmaster.plans import retail as rt
 from stationmaster.plans import revenue as rv
+from stationmaster.plans import trains as tr
 from stationmaster.sources.tables import read_table, read_tables
 
 # The report date used by every clock-dependent job.
@@ -148,3 +154,209 @@ def booking_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def booking_patterns(spark: SparkSession, root: str) -> DataFrame:
     return bk.booking_patterns(*_bpt(spark, root))
+
+
+# --- passengers --------------------------------------------------------------
+
+
+def first_name_prefix(spark: SparkSession, root: str) -> DataFrame:
+    return ps.first_name_prefix(read_table(spark, root, "passengers"), "A")
+
+
+def passengers_at_ages(spark: SparkSession, root: str) -> DataFrame:
+    return ps.passengers_at_ages(read_table(spark, root, "passengers"), (25, 30, 35))
+
+
+def age_category(spark: SparkSession, root: str) -> DataFrame:
+    return ps.age_category(read_table(spark, root, "passengers"))
+
+
+def age_status(spark: SparkSession, root: str) -> DataFrame:
+    return ps.age_status(read_table(spark, root, "passengers"))
+
+
+def name_groups(spark: SparkSession, root: str) -> DataFrame:
+    return ps.name_groups(read_table(spark, root, "passengers"))
+
+
+def name_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    return ps.name_prefixes(read_table(spark, root, "passengers"), 2)
+
+
+def name_forms(spark: SparkSession, root: str) -> DataFrame:
+    return ps.name_forms(read_table(spark, root, "passengers"))
+
+
+def format_names(spark: SparkSession, root: str) -> DataFrame:
+    return ps.format_names(read_table(spark, root, "passengers"))
+
+
+def age_vs_average(spark: SparkSession, root: str) -> DataFrame:
+    return ps.age_vs_average(read_table(spark, root, "passengers"))
+
+
+def search_passengers(spark: SparkSession, root: str) -> DataFrame:
+    return ps.search_passengers(*_bpt(spark, root), criteria=ps.SEARCH_PASSENGERS_CRITERIA)
+
+
+# --- trains ------------------------------------------------------------------
+
+
+def _t(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "trains")
+
+
+def departures_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return tr.departures_per_day(_t(spark, root))
+
+
+def trains_arriving_on(spark: SparkSession, root: str) -> DataFrame:
+    return tr.trains_arriving_on(_t(spark, root), month=1, day=5)
+
+
+def short_trains(spark: SparkSession, root: str) -> DataFrame:
+    return tr.short_trains(_t(spark, root), 21600)
+
+
+def journey_types(spark: SparkSession, root: str) -> DataFrame:
+    return tr.journey_types(_t(spark, root))
+
+
+def route_labels(spark: SparkSession, root: str) -> DataFrame:
+    return tr.route_labels(_t(spark, root))
+
+
+def travel_durations(spark: SparkSession, root: str) -> DataFrame:
+    return tr.travel_durations(_t(spark, root))
+
+
+def trains_per_name(spark: SparkSession, root: str) -> DataFrame:
+    return tr.trains_per_name(_t(spark, root))
+
+
+def passenger_trains(spark: SparkSession, root: str) -> DataFrame:
+    return tr.passenger_trains(*read_tables(spark, root, "passengers", "trains"))
+
+
+def busy_trains(spark: SparkSession, root: str) -> DataFrame:
+    return tr.busy_trains(*read_tables(spark, root, "passengers", "trains"))
+
+
+def train_utilization(spark: SparkSession, root: str) -> DataFrame:
+    return tr.train_utilization(*_bpt(spark, root))
+
+
+def train_performance(spark: SparkSession, root: str) -> DataFrame:
+    return tr.train_performance(*_bpt(spark, root), train_type="Express")
+
+
+def dashboard_top_trains(spark: SparkSession, root: str) -> DataFrame:
+    return tr.dashboard_top_trains(*_bpt(spark, root), k=10)
+
+
+def train_type_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return tr.train_type_pivot(*_bpt(spark, root))
+
+
+# --- retail ------------------------------------------------------------------
+
+
+def high_performers(spark: SparkSession, root: str) -> DataFrame:
+    return rt.high_performers(read_table(spark, root, "employee_data"), threshold=3)
+
+
+def top_stores(spark: SparkSession, root: str) -> DataFrame:
+    return rt.top_stores(read_table(spark, root, "stores_data"), k=3)
+
+
+def average_sales_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return rt.average_sales_by_product(read_table(spark, root, "sales_data"))
+
+
+def common_employees(spark: SparkSession, root: str) -> DataFrame:
+    return rt.common_employees(*read_tables(spark, root, "new_employees", "new_employees1"))
+
+
+def dedup_employees(spark: SparkSession, root: str) -> DataFrame:
+    return rt.dedup_employees(read_table(spark, root, "new_employees"))
+
+
+# --- quality and dashboard ---------------------------------------------------
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    return ql.table_counts(*_bpt(spark, root))
+
+
+def orphan_report(spark: SparkSession, root: str) -> DataFrame:
+    return ql.orphan_report(*_bpt(spark, root))
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return ql.data_quality_report(*_bpt(spark, root), as_of=AS_OF)
+
+
+def integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    return ql.integrity_report(*_bpt(spark, root), as_of=AS_OF)
+
+
+def dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
+    return ql.dashboard_totals(*_bpt(spark, root))
+
+
+# --- customers ---------------------------------------------------------------
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    b, p = _bp(spark, root)
+    return cu.customer_lifetime_value(b, cu.requested_ids(p))
+
+
+def frequency_segments(spark: SparkSession, root: str) -> DataFrame:
+    return cu.frequency_segments(*_bp(spark, root))
+
+
+def customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return cu.customer_cohorts(*_bp(spark, root))
+
+
+SEGMENT_DATE = dt.date(2025, 7, 1)
+
+
+def rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    return cu.rfm_scores(*_bp(spark, root), segment_date=SEGMENT_DATE, min_bookings=1, min_revenue=0)
+
+
+def customer_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    return cu.customer_segmentation(rfm_scores(spark, root))
+
+
+# --- distribution and ranking ------------------------------------------------
+
+
+def amount_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return ds.amount_distribution(_b(spark, root))
+
+
+def amount_deviations(spark: SparkSession, root: str) -> DataFrame:
+    return ds.amount_deviations(_b(spark, root))
+
+
+def amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    return ds.amount_quantiles_approx(_b(spark, root))
+
+
+def booking_ranks(spark: SparkSession, root: str) -> DataFrame:
+    return ds.booking_ranks(*_bp(spark, root))
+
+
+def booking_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return ds.booking_percentiles(*_bp(spark, root))
+
+
+def booking_running_total(spark: SparkSession, root: str) -> DataFrame:
+    return ds.booking_running_total(_b(spark, root))
+
+
+def daily_unique_passengers_approx(spark: SparkSession, root: str) -> DataFrame:
+    return ds.daily_unique_passengers_approx(_b(spark, root))

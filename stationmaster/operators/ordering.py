@@ -76,10 +76,14 @@ def positions(
             Window.unboundedPreceding, Window.currentRow
         )
         for c in running:
+            off, here = F.col(f"_off_{c}"), F.sum(c).over(local)
+            zero = F.lit(0).cast(out.schema[c].dataType)
+            # NULL only when every value so far is NULL, as a running SUM is.
             out = out.withColumn(
                 f"_cum_{c}",
-                F.coalesce(F.col(f"_off_{c}"), F.lit(0).cast(out.schema[c].dataType))
-                + F.sum(c).over(local),
+                F.when(off.isNull() & here.isNull(), F.lit(None)).otherwise(
+                    F.coalesce(off, zero) + F.coalesce(here, zero)
+                ),
             )
     return out.drop("_part", "_idx", "_off", *[f"_off_{c}" for c in running])
 

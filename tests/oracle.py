@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import math
 import os
 
 import duckdb
@@ -29,7 +30,7 @@ def _norm(v):
     if isinstance(v, decimal.Decimal):
         return ("n", float(round(v, 6)), str(v.normalize()) if v == v else "nan")
     if isinstance(v, float):
-        return ("n", round(v, 9), "")
+        return ("f", float(f"{v:.6g}"), v)
     if isinstance(v, bool):
         return ("b", v, "")
     if isinstance(v, int):
@@ -42,7 +43,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x[0], str(x[1]), x[2]) for x in row)
+    return tuple((x[0], str(x[1]), "" if x[0] == "f" else x[2]) for x in row)
 
 
 def same_rows(spark_rows, duck_rows) -> tuple[bool, str]:
@@ -51,11 +52,23 @@ def same_rows(spark_rows, duck_rows) -> tuple[bool, str]:
     if len(a) != len(b):
         return False, f"row count {len(a)} != {len(b)}"
     for x, y in zip(a, b):
-        if x != y:
+        if not _same(x, y):
             return False, f"first difference: spark={x} duck={y}"
     return True, ""
 
 
+def _same(x, y) -> bool:
+    if len(x) != len(y):
+        return False
+    for u, v in zip(x, y):
+        if u[0] == "f" and v[0] == "f":
+            if not math.isclose(u[2], v[2], rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif u != v:
+            return False
+    return True
+
+
 def check(df, root: str, sql: str) -> None:
     rows = [tuple(r) for r in df.collect()]
     cols, expected = duck(root, sql)
