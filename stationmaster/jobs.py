@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationmaster.operators import hierarchy as hy
 from stationmaster.plans import bookings as bk
 from stationmaster.plans import customers as cu
 from stationmaster.plans import distribution as ds
@@ -360,3 +361,14 @@ def booking_running_total(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_unique_passengers_approx(spark: SparkSession, root: str) -> DataFrame:
     return ds.daily_unique_passengers_approx(_b(spark, root))
+
+
+# --- route network -----------------------------------------------------------
+
+
+def route_tree(spark: SparkSession, root: str) -> DataFrame:
+    return hy.route_tree(read_table(spark, root, "routes"))
+
+
+def route_levels(spark: SparkSession, root: str) -> DataFrame:
+    return hy.route_levels(read_table(spark, root, "routes"))
