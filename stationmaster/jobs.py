@@ -21,7 +21,10 @@ from stationmaster.plans import quality as ql
 from stationmaster.plans import retail as rt
 from stationmaster.plans import revenue as rv
 from stationmaster.plans import trains as tr
-from stationmaster.sources.tables import read_table, read_tables
+from stationmaster.plans import writes as wr
+from stationmaster.session import fresh_dir
+from stationmaster.sources.tables import read_table, read_tables, table_path
+from stationmaster.sources.warehouse import Warehouse
 
 # The report date used by every clock-dependent job.
 AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
@@ -372,3 +375,54 @@ def route_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def route_levels(spark: SparkSession, root: str) -> DataFrame:
     return hy.route_levels(read_table(spark, root, "routes"))
+
+
+# --- write path ----------------------------------------------------------------
+
+FEED_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
+
+
+def _warehouse(spark: SparkSession, purpose: str, root: str, adopt: list[str]) -> Warehouse:
+    """A fresh warehouse whose first version of each table is the stored file itself."""
+    wh = Warehouse(spark, fresh_dir(spark, purpose))
+    wh.adopt({t: table_path(root, t) for t in adopt})
+    return wh
+
+
+def ingest_core_tables(spark: SparkSession, root: str) -> DataFrame:
+    wh = Warehouse(spark, fresh_dir(spark, "ingest"))
+    t, p, b = read_tables(spark, root, "trains", "passengers", "bookings")
+    return wr.ingest_core_tables(wh, t, p, b, AS_OF)
+
+
+def booking_change_run(spark: SparkSession, root: str) -> Warehouse:
+    """Apply the stored booking feed to the stored bookings in a fresh warehouse."""
+    wh = _warehouse(spark, "booking-changes", root, ["bookings", "passengers", "audit_log"])
+    wr.apply_booking_feed(wh, read_table(spark, root, "booking_changes"))
+    return wh
+
+
+def apply_booking_changes(spark: SparkSession, root: str) -> DataFrame:
+    return booking_change_run(spark, root).read("bookings")
+
+
+def booking_change_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return booking_change_run(spark, root).read("booking_change_rejects").select(
+        "seq", "op", "booking_no", "reject_reason"
+    )
+
+
+def booking_change_audit(spark: SparkSession, root: str) -> DataFrame:
+    return booking_change_run(spark, root).read("booking_audit").select(
+        "seq", "table_name", "operation_type", "record_id", "old_values", "new_values", "changed_by", "changed_at"
+    )
+
+
+def passenger_change_run(spark: SparkSession, root: str) -> Warehouse:
+    wh = _warehouse(spark, "passenger-changes", root, ["passengers", "trains"])
+    wr.apply_passenger_feed(wh, read_table(spark, root, "passenger_changes"), FEED_AS_OF)
+    return wh
+
+
+def apply_passenger_changes(spark: SparkSession, root: str) -> DataFrame:
+    return passenger_change_run(spark, root).read("passengers")

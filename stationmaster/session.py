@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,22 +17,37 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ensure_checkpoint_dir(spark)
     return spark
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure `DataFrame.checkpoint` has a folder.
+
+    The cluster names its shared folder in spark.checkpoint.dir.  Only a
+    local-mode session without one gets a fresh folder of its own, since its
+    driver and executors share one machine.
+    """
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="stationmaster-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    sc.setCheckpointDir(path)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Jobs that cut lineage or stage intermediate tables write below it.  It is
     read from the session and never invented here.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every "
-            "executor can reach"
-        )
-    return path.rstrip("/")
+    ensure_checkpoint_dir(spark)
+    return spark.conf.get("spark.checkpoint.dir").rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

@@ -1,0 +1,170 @@
+"""Versioned Parquet tables with one commit log.
+
+Parquet folders cannot be updated in place, and a job must never overwrite a
+path it is reading.  So every write goes to a new folder, and a commit log
+(small Parquet files, one per commit) records which folders make up each
+table.  A commit that writes several tables appends a single log file, so
+readers see all of its tables or none; a job that dies before that append
+leaves only unreferenced folders, and rerunning it is safe.
+
+Each log row: table, path, mode ('replace' starts the table afresh,
+'append' adds a folder), commit id, the batch id of a stream (or -1) and a
+free-form note.  The current rows of a table are its latest 'replace' folder
+plus every later 'append' folder.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from stationmaster import schemas
+
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("commit", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("mode", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("note", T.StringType()),
+    ]
+)
+
+
+class Warehouse:
+    """Tables below `root`, each made of committed Parquet folders."""
+
+    def __init__(self, spark: SparkSession, root: str, table_schemas: Mapping[str, T.StructType] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = dict(schemas.WRITE_TABLES if table_schemas is None else table_schemas)
+        self._log_cache: list | None = None
+
+    # -- log -----------------------------------------------------------------
+    @property
+    def log_path(self) -> str:
+        return f"{self.root}/_commits"
+
+    def log(self) -> list:
+        """All committed log rows (small: one row per table per commit)."""
+        if self._log_cache is None:
+            try:
+                df = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+                self._log_cache = df.collect()
+            except Exception as e:  # the log folder does not exist yet
+                if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+                    self._log_cache = []
+                else:
+                    raise
+        return self._log_cache
+
+    def last_batch(self) -> int:
+        """Largest stream batch id committed, or -1."""
+        ids = [r.batch_id for r in self.log() if r.batch_id is not None]
+        return max(ids, default=-1)
+
+    def notes(self, table: str) -> list[dict]:
+        """Notes of a table's commits, oldest first."""
+        rows = sorted((r for r in self.log() if r.table == table), key=lambda r: r.committed_at)
+        return [json.loads(r.note) for r in rows if r.note]
+
+    def folders(self, table: str) -> list[str]:
+        rows = sorted((r for r in self.log() if r.table == table), key=lambda r: r.committed_at)
+        out: list[str] = []
+        for r in rows:
+            if r.mode == "replace":
+                out = [r.path]
+            else:
+                out.append(r.path)
+        return out
+
+    def exists(self, table: str) -> bool:
+        return bool(self.folders(table))
+
+    # -- read and write -------------------------------------------------------
+    def read(self, table: str) -> DataFrame:
+        """Current rows of a table; a table never written is empty."""
+        folders = self.folders(table)
+        if not folders:
+            return self.spark.createDataFrame([], self.schemas[table])
+        return self.spark.read.schema(self.schemas[table]).parquet(*folders)
+
+    def commit(
+        self,
+        replace: Mapping[str, DataFrame] | None = None,
+        append: Mapping[str, DataFrame] | None = None,
+        batch_id: int = -1,
+        notes: Mapping[str, dict] | None = None,
+    ) -> str:
+        """Write each DataFrame to a fresh folder, then publish them in one log file."""
+        commit = uuid.uuid4().hex
+        entries = []
+        for mode, frames in (("replace", replace or {}), ("append", append or {})):
+            for table, df in frames.items():
+                path = f"{self.root}/{table}/{commit}"
+                schema = self.schemas[table]
+                df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(path)
+                note = json.dumps((notes or {}).get(table)) if notes and table in notes else None
+                entries.append((commit, batch_id, table, mode, path, note))
+        if entries:
+            rows = self.spark.createDataFrame(
+                [(c, b, t, m, p, n) for c, b, t, m, p, n in entries],
+                "commit string, batch_id long, table string, mode string, path string, note string",
+            )
+            rows.select(
+                "commit",
+                F.current_timestamp().alias("committed_at"),
+                "batch_id",
+                "table",
+                "mode",
+                "path",
+                "note",
+            ).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log_cache = None
+        return commit
+
+    def adopt(self, tables: Mapping[str, str]) -> str:
+        """Start tables from existing Parquet paths without copying them.
+
+        The paths are only ever read; later commits write new folders.
+        """
+        commit = uuid.uuid4().hex
+        rows = self.spark.createDataFrame(
+            [(commit, -1, t, "replace", p, None) for t, p in tables.items()],
+            "commit string, batch_id long, table string, mode string, path string, note string",
+        )
+        rows.select(
+            "commit", F.current_timestamp().alias("committed_at"), "batch_id", "table", "mode", "path", "note"
+        ).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log_cache = None
+        return commit
+
+    def load(self, tables: Mapping[str, DataFrame]) -> None:
+        """Start tables from DataFrames (a first 'replace' commit)."""
+        self.commit(replace=tables)
+
+
+def register(spark: SparkSession, warehouse: Warehouse, database: str, tables: list[str]) -> None:
+    """Point catalog tables at the current folders of each warehouse table.
+
+    Only tables made of one folder can be registered by location; appended
+    tables are exposed as views.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for t in tables:
+        folders = warehouse.folders(t)
+        if len(folders) == 1:
+            if spark.catalog.tableExists(f"{database}.{t}"):
+                spark.sql(f"ALTER TABLE {database}.{t} SET LOCATION '{folders[0]}'")
+                spark.sql(f"REFRESH TABLE {database}.{t}")
+            else:
+                spark.sql(f"CREATE TABLE {database}.{t} USING parquet LOCATION '{folders[0]}'")
+        else:
+            warehouse.read(t).createOrReplaceTempView(f"{database}_{t}")
