@@ -21,8 +21,10 @@ from stationmaster.plans import quality as ql
 from stationmaster.plans import retail as rt
 from stationmaster.plans import revenue as rv
 from stationmaster.plans import trains as tr
+from stationmaster.plans import upkeep as up
 from stationmaster.plans import writes as wr
 from stationmaster.session import fresh_dir
+from stationmaster.sources.catalog import load_tables
 from stationmaster.sources.tables import read_table, read_tables, table_path
 from stationmaster.sources.warehouse import Warehouse
 
@@ -426,3 +428,50 @@ def passenger_change_run(spark: SparkSession, root: str) -> Warehouse:
 
 def apply_passenger_changes(spark: SparkSession, root: str) -> DataFrame:
     return passenger_change_run(spark, root).read("passengers")
+
+
+# --- table upkeep --------------------------------------------------------------
+
+
+def _catalog(spark: SparkSession, purpose: str, root: str, tables: list[str], files: int = 8) -> str:
+    """A fresh database holding copies of the stored tables (each spread over `files` files)."""
+    location = fresh_dir(spark, purpose)
+    db = f"stationmaster_{purpose}_{location.rsplit('-', 1)[-1]}"
+    load_tables(spark, db, location, {t: read_table(spark, root, t).repartition(files) for t in tables})
+    return db
+
+
+def snapshot_tables(spark: SparkSession, root: str) -> DataFrame:
+    db = _catalog(spark, "snapshot", root, ["bookings", "passengers", "trains"])
+    return up.snapshot_tables(spark, db, AS_OF)
+
+
+def clone_table(spark: SparkSession, root: str) -> DataFrame:
+    db = _catalog(spark, "clone", root, ["passengers"])
+    return up.clone_table(spark, db, "passengers", "passengers_backup")
+
+
+def empty_tables(spark: SparkSession, root: str) -> DataFrame:
+    db = _catalog(spark, "empty", root, ["bookings", "passengers", "trains", "audit_log"])
+    return up.empty_tables(spark, db)
+
+
+def purge_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    db = _catalog(spark, "purge", root, ["audit_log"])
+    survivors, _message = up.purge_audit_log(spark, db, AS_OF, retention_days=90)
+    return survivors
+
+
+def compact_tables(spark: SparkSession, root: str) -> DataFrame:
+    db = _catalog(spark, "compact", root, ["bookings", "passengers", "trains", "audit_log"], files=32)
+    return up.compact_tables(spark, db)
+
+
+def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
+    db = _catalog(spark, "cluster", root, ["bookings", "passengers", "trains"])
+    return up.cluster_tables(spark, db)
+
+
+def backup_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    db = _catalog(spark, "backup", root, ["passengers", "trains"])
+    return up.backup_reconciliation(spark, db)
