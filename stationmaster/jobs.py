@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from stationmaster.operators import hierarchy as hy
+from stationmaster.operators.changes import apply_changes
 from stationmaster.plans import bookings as bk
 from stationmaster.plans import customers as cu
 from stationmaster.plans import distribution as ds
@@ -475,3 +476,11 @@ def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
 def backup_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     db = _catalog(spark, "backup", root, ["passengers", "trains"])
     return up.backup_reconciliation(spark, db)
+
+
+def propagate_key_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Passengers after renaming ids along the booking feed's accepted passenger changes."""
+    b, feed, p = read_tables(spark, root, "bookings", "booking_changes", "passengers")
+    result = apply_changes(b, feed, wr.booking_spec())
+    renamed, _conflicts = wr.propagate_key_changes(p, "passenger_id", wr.key_renames(result.accepted))
+    return renamed

@@ -242,3 +242,43 @@ def apply_passenger_feed(wh: Warehouse, feed: DataFrame, as_of: dt.datetime, bat
         notes={"passengers": {"applied_seq": int(top["s"])}},
     )
     return True
+
+
+def key_renames(accepted_changes: DataFrame, column: str = "passenger_id") -> DataFrame:
+    """(old, new) id pairs of accepted updates that move a booking from one non-NULL id to another."""
+    old, new = F.col(f"_old.{column}"), F.col(f"_new.{column}")
+    return accepted_changes.where((F.col("op") == UPDATE) & old.isNotNull() & new.isNotNull() & (old != new)).select(
+        "seq", old.alias("old_id"), new.alias("new_id")
+    )
+
+
+def propagate_key_changes(parents: DataFrame, key: str, renames: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rename parent ids along (old_id, new_id) pairs instead of adding placeholders.
+
+    A pair is applied when it is the only pair naming its old id, its new id
+    is named by no other pair, no other pair uses either id in the other
+    role, the old id exists and the new id does not.  Other pairs are
+    conflicts and change nothing.  Returns (renamed parents, conflicts with a reason).
+    """
+    pairs = renames.select("seq", "old_id", "new_id").dropDuplicates(["old_id", "new_id"])
+    uses = pairs.select(F.col("old_id").alias("id"), F.lit("old").alias("role")).unionByName(
+        pairs.select(F.col("new_id").alias("id"), F.lit("new").alias("role"))
+    )
+    busy = uses.groupBy("id").agg(F.count(F.lit(1)).alias("_uses")).where("_uses > 1")
+    keys = parents.select(F.col(key).alias("id"))
+    checked = (
+        pairs.join(busy.select(F.col("id").alias("old_id"), F.lit(True).alias("_old_busy")), "old_id", "left")
+        .join(busy.select(F.col("id").alias("new_id"), F.lit(True).alias("_new_busy")), "new_id", "left")
+        .join(keys.select(F.col("id").alias("old_id"), F.lit(True).alias("_old_exists")), "old_id", "left")
+        .join(keys.select(F.col("id").alias("new_id"), F.lit(True).alias("_new_exists")), "new_id", "left")
+    )
+    reason = (
+        F.when(F.col("_old_busy") | F.col("_new_busy"), F.lit("ambiguous rename"))
+        .when(F.col("_old_exists").isNull(), F.lit("old id missing"))
+        .when(F.col("_new_exists"), F.lit("new id exists"))
+    )
+    checked = checked.withColumn("reason", reason)
+    good = checked.where(F.col("reason").isNull()).select(F.col("old_id").alias(key), "new_id")
+    renamed = parents.join(good, key, "left").withColumn(key, F.coalesce("new_id", key)).select(*parents.columns)
+    conflicts = checked.where(F.col("reason").isNotNull()).select("seq", "old_id", "new_id", "reason")
+    return renamed, conflicts

@@ -86,3 +86,25 @@ def test_ingest_outcomes_add_up(spark, data_root):
         n = read_table(spark, data_root, t).count()
         assert sum(v for (tt, o), v in out.items() if tt == t and o != "placeholder") == n
     assert out[("bookings", "accepted")] > 0
+
+
+def test_key_renames_apply_only_unambiguous_pairs(spark):
+    parents = spark.createDataFrame(
+        [("AAAAA", "x"), ("BBBBB", "y"), ("CCCCC", "z"), ("EEEEE", "w")], "passenger_id string, name string"
+    )
+    renames = spark.createDataFrame(
+        [(1, "AAAAA", "NEW01"), (2, "BBBBB", "CCCCC"), (3, "EEEEE", "NEW02"), (4, "EEEEE", "NEW03"), (5, "ZZZZZ", "NEW04")],
+        "seq long, old_id string, new_id string",
+    )
+    renamed, conflicts = writes.propagate_key_changes(parents, "passenger_id", renames)
+    got = {r.name: r.passenger_id for r in renamed.collect()}
+    assert got == {"x": "NEW01", "y": "BBBBB", "z": "CCCCC", "w": "EEEEE"}
+    reasons = {r.seq: r.reason for r in conflicts.collect()}
+    assert reasons == {2: "new id exists", 3: "ambiguous rename", 4: "ambiguous rename", 5: "old id missing"}
+
+
+def test_propagate_key_changes_keeps_row_count(spark, data_root):
+    out = jobs.propagate_key_changes(spark, data_root)
+    p = read_table(spark, data_root, "passengers")
+    assert out.count() == p.count()
+    assert out.select("passenger_id").distinct().count() == p.count()
