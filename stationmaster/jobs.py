@@ -311,6 +311,18 @@ def dashboard_totals(spark: SparkSession, root: str) -> DataFrame:
     return ql.dashboard_totals(*_bpt(spark, root))
 
 
+def duplicate_passengers(spark: SparkSession, root: str) -> DataFrame:
+    return ql.duplicate_passengers(read_table(spark, root, "passengers"))
+
+
+def stale_passenger_ages(spark: SparkSession, root: str) -> DataFrame:
+    return ql.stale_passenger_ages(read_table(spark, root, "passengers"), AS_OF)
+
+
+def stale_travel_lengths(spark: SparkSession, root: str) -> DataFrame:
+    return ql.stale_travel_lengths(_t(spark, root))
+
+
 # --- customers ---------------------------------------------------------------
 
 

@@ -226,3 +226,72 @@ UNION ALL SELECT 'Average Booking Value',
 UNION ALL SELECT 'Total Passengers', count(DISTINCT passenger_id)::DECIMAL(38,6), 'count' FROM passengers
 UNION ALL SELECT 'Active Trains', count(DISTINCT train_id)::DECIMAL(38,6), 'count' FROM trains
 """
+
+
+def duplicate_passengers(p: DataFrame) -> DataFrame:
+    """Passengers sharing first name, last name (ignoring case and accents) and birth date with another id.
+
+    One row per passenger in such a group, with the group's smallest id and
+    its size.  Groups are found with an aggregate joined back on the group
+    key, so no group's members are ever collected together.
+    """
+    from stationmaster.functions.expressions import ci_ai
+
+    keyed = p.where(
+        F.col("passenger_fname").isNotNull() & F.col("passenger_lname").isNotNull() & F.col("passenger_dob").isNotNull()
+    ).select(
+        "passenger_id",
+        "passenger_fname",
+        "passenger_lname",
+        "passenger_dob",
+        ci_ai("passenger_fname").alias("_f"),
+        ci_ai("passenger_lname").alias("_l"),
+    )
+    groups = (
+        keyed.groupBy("_f", "_l", "passenger_dob")
+        .agg(F.min("passenger_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+        .where("group_size > 1")
+    )
+    return keyed.join(groups, ["_f", "_l", "passenger_dob"]).select(
+        "passenger_id", "passenger_fname", "passenger_lname", "passenger_dob", "group_id", "group_size"
+    )
+
+
+DUPLICATE_PASSENGERS_SQL = """
+WITH k AS (SELECT *, lower(strip_accents(passenger_fname)) AS f, lower(strip_accents(passenger_lname)) AS l
+           FROM passengers WHERE passenger_fname IS NOT NULL AND passenger_lname IS NOT NULL AND passenger_dob IS NOT NULL),
+g AS (SELECT f, l, passenger_dob, min(passenger_id) AS group_id, count(*) AS group_size FROM k
+      GROUP BY 1, 2, 3 HAVING count(*) > 1)
+SELECT k.passenger_id, k.passenger_fname, k.passenger_lname, k.passenger_dob, g.group_id, g.group_size
+FROM k JOIN g ON k.f = g.f AND k.l = g.l AND k.passenger_dob = g.passenger_dob
+"""
+
+
+def stale_passenger_ages(p: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Passengers whose stored age differs from current year minus birth year (a missing age counts)."""
+    derived = (F.lit(as_of.year) - F.year("passenger_dob")).cast("int")
+    return p.where(F.col("passenger_dob").isNotNull() & ~F.col("passenger_age").eqNullSafe(derived)).select(
+        "passenger_id", "passenger_dob", "passenger_age", derived.alias("derived_age")
+    )
+
+
+STALE_PASSENGER_AGES_SQL = """
+SELECT passenger_id, passenger_dob, passenger_age, (2025 - year(passenger_dob))::INT AS derived_age FROM passengers
+WHERE passenger_dob IS NOT NULL AND passenger_age IS DISTINCT FROM (2025 - year(passenger_dob))::INT
+"""
+
+
+def stale_travel_lengths(t: DataFrame) -> DataFrame:
+    """Trains whose stored duration differs from arrival minus departure (a missing duration counts)."""
+    derived = F.timestamp_diff("SECOND", F.col("departure_time"), F.col("arrival_time"))
+    return t.where(derived.isNotNull() & ~F.col("length_of_travel").eqNullSafe(derived)).select(
+        "train_id", "departure_time", "arrival_time", "length_of_travel", derived.alias("derived_seconds")
+    )
+
+
+STALE_TRAVEL_LENGTHS_SQL = """
+SELECT train_id, departure_time, arrival_time, length_of_travel,
+       date_diff('second', departure_time, arrival_time)::BIGINT AS derived_seconds
+FROM trains WHERE departure_time IS NOT NULL AND arrival_time IS NOT NULL
+  AND length_of_travel IS DISTINCT FROM date_diff('second', departure_time, arrival_time)
+"""

@@ -40,6 +40,9 @@ CASES = [
     (jobs.data_quality_report, quality.DATA_QUALITY_REPORT_SQL),
     (jobs.integrity_report, quality.INTEGRITY_REPORT_SQL),
     (jobs.dashboard_totals, quality.DASHBOARD_TOTALS_SQL),
+    (jobs.duplicate_passengers, quality.DUPLICATE_PASSENGERS_SQL),
+    (jobs.stale_passenger_ages, quality.STALE_PASSENGER_AGES_SQL),
+    (jobs.stale_travel_lengths, quality.STALE_TRAVEL_LENGTHS_SQL),
     (jobs.customer_lifetime_value, customers.CUSTOMER_LIFETIME_VALUE_SQL),
     (jobs.frequency_segments, customers.FREQUENCY_SEGMENTS_SQL),
     (jobs.customer_cohorts, customers.CUSTOMER_COHORTS_SQL),
