@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,14 +106,18 @@ class Warehouse:
     ) -> str:
         """Write each DataFrame to a fresh folder, then publish them in one log file."""
         commit = uuid.uuid4().hex
-        entries = []
+        entries, writes = [], []
         for mode, frames in (("replace", replace or {}), ("append", append or {})):
             for table, df in frames.items():
                 path = f"{self.root}/{table}/{commit}"
                 schema = self.schemas[table]
-                df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(path)
+                writes.append((df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), path))
                 note = json.dumps((notes or {}).get(table)) if notes and table in notes else None
                 entries.append((commit, batch_id, table, mode, path, note))
+        # The tables of one commit are independent jobs; Spark runs them side by side.
+        with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
+            for f in [pool.submit(lambda w: w[0].write.parquet(w[1]), w) for w in writes]:
+                f.result()
         if entries:
             rows = self.spark.createDataFrame(
                 [(c, b, t, m, p, n) for c, b, t, m, p, n in entries],
