@@ -83,8 +83,8 @@ def number_new_keys(feed: DataFrame, key: str, floor: Column | int, offset: int
 
 def key_floor(table: DataFrame, feed: DataFrame, key: str) -> Column:
     """Smallest key usable for new rows: above every key of the table and the feed."""
-    top = table.agg(F.max(key).alias("_t")).crossJoin(feed.agg(F.max(key).alias("_f")))
-    m = top.select(F.greatest(F.coalesce("_t", F.lit(0)), F.coalesce("_f", F.lit(0))).alias("m")).first()["m"]
+    top = table.agg(F.max(key).alias("_t")).select("_t", feed.agg(F.max(key)).scalar().alias("_f")).first()
+    m = max(top["_t"] or 0, top["_f"] or 0)
     return max(RESERVED_KEY_BASE, int(m) + 1)
 
 

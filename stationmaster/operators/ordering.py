@@ -123,15 +123,14 @@ def key_stats(
         parts=parts,
         name="_dense",
     )
-    total = d.agg(F.sum("_peers").alias("_total"))
-    o = o.crossJoin(F.broadcast(total))
+    total = d.agg(F.sum("_peers")).scalar()
     return o.select(
         key,
         "_peers",
         (F.col("_cum__peers") - F.col("_peers") + F.lit(1)).alias("_rank"),
         "_dense",
         F.col("_cum__peers").alias("_through"),
-        "_total",
+        total.alias("_total"),
         *[F.col(f"_cum__k_{c}").alias(f"_through_{c}") for c in sums],
     )
 

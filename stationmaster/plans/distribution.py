@@ -34,19 +34,24 @@ def amount_distribution(b: DataFrame) -> DataFrame:
     so no row-level sort is needed.
     """
     spark = b.sparkSession
-    stats = key_stats(b, "total_amount", descending=False, nulls_first=True)
-    wanted = spark.createDataFrame(
-        [(m, q) for m, q in PERCENTILE_METRICS], "metric string, q string"
-    ).withColumn("q", F.col("q").cast(T.DecimalType(4, 2)))
-    n = b.agg(F.count(F.lit(1)).alias("_n"))
-    # Six requested positions, broadcast against the distinct amounts.
-    pos = wanted.crossJoin(n).select(
-        "metric", F.round(F.col("_n").cast(T.DecimalType(20, 0)) * F.col("q"), 0).cast("bigint").alias("_p")
+    stats = key_stats(b.select("total_amount"), "total_amount", descending=False, nulls_first=True)
+    n = b.agg(F.count(F.lit(1))).scalar().cast(T.DecimalType(20, 0))
+    wanted = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("metric"),
+                F.round(n * F.lit(q).cast(T.DecimalType(4, 2)), 0).cast("bigint").alias("p"),
+            )
+            for m, q in PERCENTILE_METRICS
+        ]
     )
-    found = stats.join(
-        F.broadcast(pos), (F.col("_p") >= F.col("_rank")) & (F.col("_p") <= F.col("_through"))
-    ).select("metric", F.col("total_amount").cast("double").alias("value"))
-    percentiles = pos.join(found, "metric", "left").select("metric", "value")
+    # Each distinct amount covers positions [_rank, _through]; keep the requested positions it covers.
+    covered = F.filter(F.col("_want"), lambda w: (w["p"] >= F.col("_rank")) & (w["p"] <= F.col("_through")))
+    found = stats.select("*", wanted.alias("_want")).select(F.explode(covered).alias("_w"), "total_amount").select(
+        F.col("_w.metric").alias("metric"), F.col("total_amount").cast("double").alias("value")
+    )
+    names = spark.createDataFrame([(m,) for m, _ in PERCENTILE_METRICS], "metric string")
+    percentiles = names.join(found, "metric", "left").select("metric", "value")
     a = b.agg(
         F.count(F.lit(1)).cast("double").alias("Total Bookings"),
         (F.sum("total_amount") / F.count("total_amount")).cast("double").alias("Mean Amount"),
@@ -107,23 +112,23 @@ UNION ALL SELECT 'Coefficient of Variation (%)', CASE WHEN mean = 0 THEN NULL EL
 def amount_deviations(b: DataFrame) -> DataFrame:
     """Per booking: deviation from the exact mean, its square, ascending rank, total rows."""
     m = b.agg(
-        # decimal(20,2) / decimal(20,0) keeps 20 places: the mean is exact for any real count.
-        F.try_divide(F.sum("total_amount"), F.count("total_amount").cast(T.DecimalType(20, 0))).alias("_mean"),
-        F.count(F.lit(1)).alias("total_records"),
-    )
-    ranks = key_stats(b.select("total_amount"), "total_amount", descending=False, nulls_first=True)
-    dev = (F.col("total_amount") - F.col("_mean")).cast("double")
-    return (
-        join_key_stats(b.select("booking_no", "total_amount"), ranks.select("total_amount", "_rank"), "total_amount")
-        .crossJoin(F.broadcast(m))
-        .select(
-            "booking_no",
-            "total_amount",
-            dev.alias("deviation_from_mean"),
-            (dev * dev).alias("squared_deviation"),
-            F.col("_rank").cast("bigint").alias("amount_rank"),
-            "total_records",
+        F.struct(
+            # decimal(20,2) / decimal(20,0) keeps 20 places: the mean is exact for any real count.
+            F.try_divide(F.sum("total_amount"), F.count("total_amount").cast(T.DecimalType(20, 0))).alias("mean"),
+            F.count(F.lit(1)).alias("rows"),
         )
+    ).scalar()
+    ranks = key_stats(b.select("total_amount"), "total_amount", descending=False, nulls_first=True)
+    dev = (F.col("total_amount") - m["mean"]).cast("double")
+    return join_key_stats(
+        b.select("booking_no", "total_amount"), ranks.select("total_amount", "_rank"), "total_amount"
+    ).select(
+        "booking_no",
+        "total_amount",
+        dev.alias("deviation_from_mean"),
+        (dev * dev).alias("squared_deviation"),
+        F.col("_rank").cast("bigint").alias("amount_rank"),
+        m["rows"].alias("total_records"),
     )
 
 

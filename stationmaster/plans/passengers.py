@@ -152,8 +152,8 @@ FROM passengers
 
 def age_vs_average(p: DataFrame) -> DataFrame:
     """Each passenger's age beside the mean of all stored ages (4 places)."""
-    mean = p.agg(exact_mean("passenger_age", 4, 14).alias("avg_age"))
-    return p.crossJoin(F.broadcast(mean)).select("passenger_id", "passenger_fname", "passenger_age", "avg_age")
+    mean = p.agg(exact_mean("passenger_age", 4, 14)).scalar()
+    return p.select("passenger_id", "passenger_fname", "passenger_age", mean.alias("avg_age"))
 
 
 AGE_VS_AVERAGE_SQL = f"""

@@ -26,10 +26,10 @@ def _rows(df: DataFrame, names: list[tuple[str, str]], label: str = "issue_type"
 
 def table_counts(b: DataFrame, p: DataFrame, t: DataFrame) -> DataFrame:
     """Booking rows, passenger rows and distinct train ids, in one row."""
-    return (
-        b.agg(F.count(F.lit(1)).alias("booking_rows"))
-        .crossJoin(p.agg(F.count(F.lit(1)).alias("passenger_rows")))
-        .crossJoin(t.agg(F.count_distinct("train_id").alias("distinct_trains")))
+    return b.agg(F.count(F.lit(1)).alias("booking_rows")).select(
+        "booking_rows",
+        p.agg(F.count(F.lit(1))).scalar().alias("passenger_rows"),
+        t.agg(F.count_distinct("train_id")).scalar().alias("distinct_trains"),
     )
 
 
@@ -51,9 +51,9 @@ def orphan_report(b: DataFrame, p: DataFrame, t: DataFrame) -> DataFrame:
     """Passengers without bookings, bookings without passengers, passengers without trains."""
     booked = b.select("passenger_id").where(F.col("passenger_id").isNotNull()).distinct()
     no_bookings = p.join(booked, "passenger_id", "left_anti").agg(F.count(F.lit(1)).alias("a"))
-    no_passenger = _unmatched_bookings(b, p).withColumnRenamed("n", "b")
-    no_train = p.join(t.select("train_id"), "train_id", "left_anti").agg(F.count(F.lit(1)).alias("c"))
-    one = no_bookings.crossJoin(no_passenger).crossJoin(no_train)
+    no_passenger = _unmatched_bookings(b, p).select("n").scalar()
+    no_train = p.join(t.select("train_id"), "train_id", "left_anti").agg(F.count(F.lit(1))).scalar()
+    one = no_bookings.select("a", no_passenger.alias("b"), no_train.alias("c"))
     return _rows(
         one,
         [
@@ -156,14 +156,14 @@ FROM c ORDER BY table_name, check_type
 def integrity_report(b: DataFrame, p: DataFrame, t: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Orphaned bookings and passengers, invalid ages, future bookings, negative amounts."""
     now = F.lit(as_of).cast(T.TimestampNTZType())
-    orphan_b = _unmatched_bookings(b, p).withColumnRenamed("n", "ob")
-    orphan_p = p.join(t.select("train_id"), "train_id", "left_anti").agg(F.count(F.lit(1)).alias("op"))
-    ages = p.agg(F.count_if((F.col("passenger_age") < 0) | (F.col("passenger_age") > 150)).alias("age"))
+    orphan_b = _unmatched_bookings(b, p).select("n").scalar()
+    orphan_p = p.join(t.select("train_id"), "train_id", "left_anti").agg(F.count(F.lit(1))).scalar()
+    ages = p.agg(F.count_if((F.col("passenger_age") < 0) | (F.col("passenger_age") > 150))).scalar()
     bq = b.agg(
         F.count_if(F.col("booking_date") > now).alias("future"),
         F.count_if(F.col("total_amount") < 0).alias("neg"),
     )
-    one = orphan_b.crossJoin(orphan_p).crossJoin(ages).crossJoin(bq)
+    one = bq.select(orphan_b.alias("ob"), orphan_p.alias("op"), ages.alias("age"), "future", "neg")
     return _rows(
         one,
         [
@@ -195,9 +195,13 @@ def dashboard_totals(b: DataFrame, p: DataFrame, t: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("s"),
         exact_mean("total_amount", 6, 38).alias("m"),
     )
-    pq = p.agg(F.count_distinct("passenger_id").alias("np"))
-    tq = t.agg(F.count_distinct("train_id").alias("nt"))
-    one = bq.crossJoin(pq).crossJoin(tq)
+    one = bq.select(
+        "n",
+        "s",
+        "m",
+        p.agg(F.count_distinct("passenger_id")).scalar().alias("np"),
+        t.agg(F.count_distinct("train_id")).scalar().alias("nt"),
+    )
     items = [
         ("Total Bookings", "n", "count"),
         ("Total Revenue", "s", "currency"),

@@ -195,7 +195,7 @@ def _rebuild_state(table: DataFrame, changes: DataFrame, key: str, columns) -> D
 
 def booking_audit_rows(accepted: DataFrame, audit_log: DataFrame) -> DataFrame:
     """One audit row per accepted booking change, numbered after the existing audit ids."""
-    top = audit_log.agg(F.coalesce(F.max("audit_id"), F.lit(0)).alias("_top"))
+    top = audit_log.agg(F.coalesce(F.max("audit_id"), F.lit(0))).scalar()
     rows = accepted.select(
         "seq",
         F.lit("BOOKINGS").alias("table_name"),
@@ -208,10 +208,8 @@ def booking_audit_rows(accepted: DataFrame, audit_log: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("ip_address"),
         F.lit(None).cast("string").alias("user_agent"),
     )
-    numbered = positions(rows, [F.col("seq").asc()]).crossJoin(F.broadcast(top))
-    return numbered.select(
-        "seq", (F.col("_top") + F.col("_pos")).alias("audit_id"), *[c for c in rows.columns if c != "seq"]
-    )
+    numbered = positions(rows, [F.col("seq").asc()])
+    return numbered.select("seq", (top + F.col("_pos")).alias("audit_id"), *[c for c in rows.columns if c != "seq"])
 
 
 def apply_passenger_feed(wh: Warehouse, feed: DataFrame, as_of: dt.datetime, batch_id: int = -1) -> bool:
