@@ -169,11 +169,9 @@ def apply_booking_feed(wh: Warehouse, feed: DataFrame, batch_id: int = -1) -> bo
     )
     audit = booking_audit_rows(accepted, wh.read("audit_log"))
     rejects = changes.where(F.col("status") == "rejected").select("seq", "reject_reason").join(todo, "seq")
-    state = _rebuild_state(bookings, changes, "booking_no", BOOKING_COLUMNS)
     wh.commit(
-        replace={"bookings": state},
+        upsert={"bookings": _final_images(changes, "booking_no", BOOKING_COLUMNS), "passengers": new_passengers},
         append={
-            "passengers": new_passengers,
             "audit_log": audit.drop("seq"),
             "booking_audit": audit,
             "booking_change_rejects": rejects,
@@ -184,12 +182,11 @@ def apply_booking_feed(wh: Warehouse, feed: DataFrame, batch_id: int = -1) -> bo
     return True
 
 
-def _rebuild_state(table: DataFrame, changes: DataFrame, key: str, columns) -> DataFrame:
-    cols = [key] + list(columns)
+def _final_images(changes: DataFrame, key: str, columns) -> DataFrame:
+    """Newest image of every key the batch changed, with `_deleted` for removed keys."""
     final = changes.where(F.col("_final"))
-    kept = table.join(final.select(key), key, "left_anti").select(*cols)
-    return kept.unionByName(
-        final.where(F.col("_new").isNotNull()).select(*[F.col(f"_new.{c}").alias(c) for c in cols])
+    return final.select(
+        key, *[F.col(f"_new.{c}").alias(c) for c in columns], F.col("_new").isNull().alias("_deleted")
     )
 
 
@@ -232,10 +229,9 @@ def apply_passenger_feed(wh: Warehouse, feed: DataFrame, as_of: dt.datetime, bat
         .select("seq", "reject_reason")
         .join(todo, "seq")
     )
-    state = _rebuild_state(passengers, changes, "passenger_id", PASSENGER_COLUMNS)
     wh.commit(
-        replace={"passengers": state},
-        append={"trains": new_trains, "passenger_change_rejects": rejects},
+        upsert={"passengers": _final_images(changes, "passenger_id", PASSENGER_COLUMNS), "trains": new_trains},
+        append={"passenger_change_rejects": rejects},
         batch_id=batch_id,
         notes={"passengers": {"applied_seq": int(top["s"])}},
     )

@@ -1,4 +1,4 @@
-"""Versioned Parquet tables with one commit log.
+"""Versioned Parquet tables with one commit log, merged on read.
 
 Parquet folders cannot be updated in place, and a job must never overwrite a
 path it is reading.  So every write goes to a new folder, and a commit log
@@ -7,18 +7,31 @@ table.  A commit that writes several tables appends a single log file, so
 readers see all of its tables or none; a job that dies before that append
 leaves only unreferenced folders, and rerunning it is safe.
 
-Each log row: table, path, mode ('replace' starts the table afresh,
-'append' adds a folder), commit id, the batch id of a stream (or -1) and a
-free-form note.  The current rows of a table are its latest 'replace' folder
-plus every later 'append' folder.
+Three write modes:
+
+- 'replace' starts a table afresh from one folder;
+- 'append' adds rows to a table without a key (audit trail, quarantine);
+- 'upsert' adds, for a keyed table, the newest image of each changed key
+  (with a `_deleted` flag for removed keys).  A change batch therefore writes
+  only the rows it changed, never the whole table.
+
+Reading a keyed table takes its latest 'replace' folder and overlays, per
+key, the image from the newest upsert after it: one aggregate over the
+(small) upserted rows and one anti join of the base with their keys.
+`compact` folds the upserts into a new base; writers call it once a table
+has gathered `compact_after` upsert folders, so reads stay cheap and the
+full rewrite is paid once per that many batches.
+
+Each log row: commit id, commit time, stream batch id (or -1), table, mode,
+path and a free-form JSON note.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,14 +51,25 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 
+DELETED = "_deleted"
+
 
 class Warehouse:
     """Tables below `root`, each made of committed Parquet folders."""
 
-    def __init__(self, spark: SparkSession, root: str, table_schemas: Mapping[str, T.StructType] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        table_schemas: Mapping[str, T.StructType] | None = None,
+        keys: Mapping[str, str] | None = None,
+        compact_after: int = 16,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(schemas.WRITE_TABLES if table_schemas is None else table_schemas)
+        self.keys = dict(schemas.KEYS if keys is None else keys)
+        self.compact_after = compact_after
         self._log_cache: list | None = None
 
     # -- log -----------------------------------------------------------------
@@ -54,122 +78,132 @@ class Warehouse:
         return f"{self.root}/_commits"
 
     def log(self) -> list:
-        """All committed log rows (small: one row per table per commit)."""
+        """All committed log rows (one row per table per commit, so small)."""
         if self._log_cache is None:
             try:
-                df = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-                self._log_cache = df.collect()
-            except Exception as e:  # the log folder does not exist yet
-                if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                    self._log_cache = []
-                else:
+                rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+            except Exception as e:  # no commit yet
+                if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
                     raise
+                rows = []
+            self._log_cache = sorted(rows, key=lambda r: (r.committed_at, r.commit))
         return self._log_cache
 
     def last_batch(self) -> int:
         """Largest stream batch id committed, or -1."""
-        ids = [r.batch_id for r in self.log() if r.batch_id is not None]
-        return max(ids, default=-1)
+        return max((r.batch_id for r in self.log() if r.batch_id is not None), default=-1)
 
     def notes(self, table: str) -> list[dict]:
         """Notes of a table's commits, oldest first."""
-        rows = sorted((r for r in self.log() if r.table == table), key=lambda r: r.committed_at)
-        return [json.loads(r.note) for r in rows if r.note]
-
-    def folders(self, table: str) -> list[str]:
-        rows = sorted((r for r in self.log() if r.table == table), key=lambda r: r.committed_at)
-        out: list[str] = []
-        for r in rows:
+        return [json.loads(r.note) for r in self.log() if r.table == table and r.note]
+
+    def _entries(self, table: str) -> tuple[list[str], list[str]]:
+        """(base folders, upsert folders oldest first) of the current version."""
+        base: list[str] = []
+        upserts: list[str] = []
+        for r in self.log():
+            if r.table != table:
+                continue
             if r.mode == "replace":
-                out = [r.path]
+                base, upserts = [r.path], []
+            elif r.mode == "append":
+                base.append(r.path)
             else:
-                out.append(r.path)
-        return out
+                upserts.append(r.path)
+        return base, upserts
 
     def exists(self, table: str) -> bool:
-        return bool(self.folders(table))
+        base, upserts = self._entries(table)
+        return bool(base or upserts)
 
-    # -- read and write -------------------------------------------------------
+    # -- read ------------------------------------------------------------------
     def read(self, table: str) -> DataFrame:
         """Current rows of a table; a table never written is empty."""
-        folders = self.folders(table)
-        if not folders:
-            return self.spark.createDataFrame([], self.schemas[table])
-        return self.spark.read.schema(self.schemas[table]).parquet(*folders)
+        schema = self.schemas[table]
+        base_folders, upserts = self._entries(table)
+        if base_folders:
+            base = self.spark.read.schema(schema).parquet(*base_folders)
+        else:
+            base = self.spark.createDataFrame([], schema)
+        if not upserts:
+            return base
+        key = self.keys[table]
+        cols = [f.name for f in schema.fields]
+        marked = T.StructType(list(schema.fields) + [T.StructField(DELETED, T.BooleanType())])
+        changed = None
+        for i, path in enumerate(upserts):
+            part = self.spark.read.schema(marked).parquet(path).withColumn("_version", F.lit(i))
+            changed = part if changed is None else changed.unionByName(part)
+        latest = changed.groupBy(key).agg(
+            F.max_by(F.struct(*[c for c in cols if c != key], DELETED), "_version").alias("_img")
+        )
+        kept = base.join(latest.select(key), key, "left_anti")
+        newest = latest.where(~F.col(f"_img.{DELETED}")).select(
+            *[F.col(key) if c == key else F.col(f"_img.{c}").alias(c) for c in cols]
+        )
+        return kept.unionByName(newest)
 
+    # -- write -------------------------------------------------------------------
     def commit(
         self,
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
+        upsert: Mapping[str, DataFrame] | None = None,
         batch_id: int = -1,
         notes: Mapping[str, dict] | None = None,
     ) -> str:
-        """Write each DataFrame to a fresh folder, then publish them in one log file."""
+        """Write each DataFrame to a fresh folder, then publish them in one log file.
+
+        An upserted DataFrame holds the table's columns and may carry a
+        boolean `_deleted`; rows appended to a keyed table are upserted.
+        """
         commit = uuid.uuid4().hex
         entries, writes = [], []
-        for mode, frames in (("replace", replace or {}), ("append", append or {})):
+        upsert = dict(upsert or {})
+        plain_append = {}
+        for table, df in (append or {}).items():
+            (upsert if table in self.keys else plain_append)[table] = df
+        for mode, frames in (("replace", replace or {}), ("append", plain_append), ("upsert", upsert)):
             for table, df in frames.items():
                 path = f"{self.root}/{table}/{commit}"
-                schema = self.schemas[table]
-                writes.append((df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), path))
-                note = json.dumps((notes or {}).get(table)) if notes and table in notes else None
+                cols = [F.col(f.name).cast(f.dataType) for f in self.schemas[table].fields]
+                if mode == "upsert":
+                    flag = F.col(DELETED) if DELETED in df.columns else F.lit(False)
+                    cols.append(F.coalesce(flag, F.lit(False)).alias(DELETED))
+                writes.append((df.select(*cols), path))
+                note = json.dumps(notes[table]) if notes and table in notes else None
                 entries.append((commit, batch_id, table, mode, path, note))
         # The tables of one commit are independent jobs; Spark runs them side by side.
         with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
             for f in [pool.submit(lambda w: w[0].write.parquet(w[1]), w) for w in writes]:
                 f.result()
-        if entries:
-            rows = self.spark.createDataFrame(
-                [(c, b, t, m, p, n) for c, b, t, m, p, n in entries],
-                "commit string, batch_id long, table string, mode string, path string, note string",
-            )
-            rows.select(
-                "commit",
-                F.current_timestamp().alias("committed_at"),
-                "batch_id",
-                "table",
-                "mode",
-                "path",
-                "note",
-            ).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log_cache = None
+        self._publish(entries)
+        for table in upsert:
+            if len(self._entries(table)[1]) >= self.compact_after:
+                self.compact(table)
         return commit
 
-    def adopt(self, tables: Mapping[str, str]) -> str:
-        """Start tables from existing Parquet paths without copying them.
-
-        The paths are only ever read; later commits write new folders.
-        """
-        commit = uuid.uuid4().hex
+    def _publish(self, entries: list[tuple]) -> None:
+        if not entries:
+            return
         rows = self.spark.createDataFrame(
-            [(commit, -1, t, "replace", p, None) for t, p in tables.items()],
-            "commit string, batch_id long, table string, mode string, path string, note string",
+            entries, "commit string, batch_id long, table string, mode string, path string, note string"
         )
         rows.select(
             "commit", F.current_timestamp().alias("committed_at"), "batch_id", "table", "mode", "path", "note"
         ).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log_cache = None
-        return commit
 
-    def load(self, tables: Mapping[str, DataFrame]) -> None:
-        """Start tables from DataFrames (a first 'replace' commit)."""
-        self.commit(replace=tables)
+    def compact(self, table: str) -> None:
+        """Fold a table's upserts into a new base folder (rows unchanged)."""
+        notes = self.notes(table)
+        self.commit(replace={table: self.read(table)}, notes={table: notes[-1]} if notes else None)
 
+    def adopt(self, tables: Mapping[str, str]) -> str:
+        """Start tables from existing Parquet paths without copying them.
 
-def register(spark: SparkSession, warehouse: Warehouse, database: str, tables: list[str]) -> None:
-    """Point catalog tables at the current folders of each warehouse table.
-
-    Only tables made of one folder can be registered by location; appended
-    tables are exposed as views.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for t in tables:
-        folders = warehouse.folders(t)
-        if len(folders) == 1:
-            if spark.catalog.tableExists(f"{database}.{t}"):
-                spark.sql(f"ALTER TABLE {database}.{t} SET LOCATION '{folders[0]}'")
-                spark.sql(f"REFRESH TABLE {database}.{t}")
-            else:
-                spark.sql(f"CREATE TABLE {database}.{t} USING parquet LOCATION '{folders[0]}'")
-        else:
-            warehouse.read(t).createOrReplaceTempView(f"{database}_{t}")
+        The paths are only ever read; later commits write new folders.
+        """
+        commit = uuid.uuid4().hex
+        self._publish([(commit, -1, t, "replace", p, None) for t, p in tables.items()])
+        return commit

@@ -1,0 +1,37 @@
+"""Versioned tables: upserts overlay the base per key, deletes hide rows, compaction keeps rows."""
+
+import tempfile
+
+from pyspark.sql import types as T
+
+from stationmaster.sources.warehouse import Warehouse
+
+SCHEMA = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType())])
+
+
+def _rows(df):
+    return sorted((r.k, r.v) for r in df.collect())
+
+
+def test_upserts_deletes_and_compaction(spark):
+    root = tempfile.mkdtemp(prefix="warehouse-test-")
+    wh = Warehouse(spark, root, {"t": SCHEMA, "log": SCHEMA}, keys={"t": "k"}, compact_after=3)
+    wh.commit(replace={"t": spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], SCHEMA)})
+    wh.commit(upsert={"t": spark.createDataFrame([(2, "B", False), (3, None, True)], "k long, v string, _deleted boolean")})
+    assert _rows(wh.read("t")) == [(1, "a"), (2, "B")]
+    wh.commit(append={"t": spark.createDataFrame([(3, "again"), (4, "d")], SCHEMA), "log": spark.createDataFrame([(9, "x")], SCHEMA)})
+    assert _rows(wh.read("t")) == [(1, "a"), (2, "B"), (3, "again"), (4, "d")]
+    assert _rows(wh.read("log")) == [(9, "x")]
+    wh.commit(upsert={"t": spark.createDataFrame([(1, None, True)], "k long, v string, _deleted boolean")})
+    # The third upsert folder triggered compaction into a new base.
+    base, upserts = wh._entries("t")
+    assert len(base) == 1 and upserts == []
+    assert _rows(Warehouse(spark, root, {"t": SCHEMA}, keys={"t": "k"}).read("t")) == [(2, "B"), (3, "again"), (4, "d")]
+
+
+def test_commit_is_all_or_nothing_for_readers(spark):
+    root = tempfile.mkdtemp(prefix="warehouse-test-")
+    wh = Warehouse(spark, root, {"t": SCHEMA}, keys={"t": "k"})
+    assert wh.read("t").count() == 0 and wh.last_batch() == -1
+    wh.commit(replace={"t": spark.createDataFrame([(1, "a")], SCHEMA)}, batch_id=5, notes={"t": {"applied_seq": 7}})
+    assert wh.last_batch() == 5 and wh.notes("t") == [{"applied_seq": 7}]
