@@ -2,6 +2,9 @@
 
 import datetime as dt
 import json
+import os
+
+import pytest
 
 from stationmaster import jobs
 from stationmaster.plans import writes
@@ -13,7 +16,13 @@ def _rows(df):
     return [r.asDict() for r in df.collect()]
 
 
-def test_booking_feed_matches_row_by_row_model(spark, data_root):
+@pytest.fixture(params=["sf0.01", "odd"])
+def feed_root(request, data_base):
+    return os.path.join(data_base, request.param)
+
+
+def test_booking_feed_matches_row_by_row_model(spark, feed_root):
+    data_root = feed_root
     base = {r["booking_no"]: (r["passenger_id"], r["booking_date"], r["total_amount"]) for r in _rows(read_table(spark, data_root, "bookings"))}
     feed = _rows(read_table(spark, data_root, "booking_changes"))
     known = {r["passenger_id"] for r in _rows(read_table(spark, data_root, "passengers").select("passenger_id"))}
@@ -64,7 +73,8 @@ def test_booking_feed_rerun_changes_nothing(spark, data_root):
     assert (wh.read("bookings").count(), wh.read("audit_log").count()) == before
 
 
-def test_passenger_feed_matches_row_by_row_model(spark, data_root):
+def test_passenger_feed_matches_row_by_row_model(spark, feed_root):
+    data_root = feed_root
     p = _rows(read_table(spark, data_root, "passengers"))
     base = {r["passenger_id"]: (r["passenger_fname"], r["passenger_lname"], r["passenger_dob"], r["passenger_age"], r["train_id"]) for r in p}
     feed = _rows(read_table(spark, data_root, "passenger_changes"))
@@ -80,7 +90,8 @@ def test_passenger_feed_matches_row_by_row_model(spark, data_root):
     assert ph == placeholders
 
 
-def test_ingest_outcomes_add_up(spark, data_root):
+def test_ingest_outcomes_add_up(spark, feed_root):
+    data_root = feed_root
     out = {(r["table_name"], r["outcome"]): r["row_count"] for r in _rows(jobs.ingest_core_tables(spark, data_root))}
     for t in ("trains", "passengers", "bookings"):
         n = read_table(spark, data_root, t).count()
