@@ -18,9 +18,10 @@ the same seq) and full after-images.  Rules, in trigger order:
 5. The final row of a key is the image of its last accepted change, or
    nothing if that is a delete; keys without accepted changes keep their row.
 
-Everything is one exchange on the key plus window passes over it.  The feed
-is much smaller than the table; the table is only touched through a semi
-join on the feed's keys and one anti join when the new state is assembled.
+The per-key scans run over the feed range-partitioned on (key, seq), so a
+key with a very large number of changes is spread over many tasks (see
+`operators.ordering.carry_last`).  The table is only touched through a semi
+join on the feed's keys.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationmaster.operators.ordering import positions
+from stationmaster.operators.ordering import carry_last, positions, stage
 from stationmaster.operators.rules import DELETE, DUPLICATE_KEY, INSERT, UPDATE
 
 # New keys start here unless the data already reaches it, so numbers given
@@ -109,11 +110,12 @@ def apply_changes(
     base = table.join(keys, key, "left_semi").select(key, F.struct(*image_cols).alias("_base"))
     v = f.join(base, key, "left")
 
-    by_key = Window.partitionBy(key).orderBy("seq")
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    # Rows in (key, seq) order over range partitions: a key with many changes spans many tasks.
+    v = stage(v, [F.col(key).asc_nulls_first(), F.col("seq").asc()])
     valid = F.col("_reason").isNull()
     op = F.col("op")
-    last_io = F.last(F.when(valid & op.isin(INSERT, DELETE), op), ignorenulls=True).over(before)
+    v = carry_last(v, key, {"_last_io": F.when(valid & op.isin(INSERT, DELETE), op)})
+    last_io = F.col("_last_io")
     present = F.when(last_io.isNull(), F.col("_base").isNotNull()).otherwise(last_io == INSERT)
     v = v.withColumn("_present", present)
     status = (
@@ -129,19 +131,19 @@ def apply_changes(
     )
     ok = F.col("status") == ACCEPTED
     after = F.when(op == DELETE, F.lit(None)).otherwise(F.struct(*image_cols))
-    marker = F.when(ok, F.struct(F.lit(True).alias("x"), after.alias("img")))
-    prev_marker = F.last(marker, ignorenulls=True).over(before)
+    v = carry_last(v, key, {"_prev": F.when(ok, F.struct(F.lit(True).alias("x"), after.alias("img")))})
     v = v.withColumn(
         "_old",
         F.when(op == INSERT, F.lit(None)).otherwise(
-            F.when(prev_marker.isNull(), F.col("_base")).otherwise(prev_marker["img"])
+            F.when(F.col("_prev").isNull(), F.col("_base")).otherwise(F.col("_prev")["img"])
         ),
     )
     if spec.derive_update is not None:
         v = _derive_updates(v, spec.derive_update, cols)
     v = v.withColumn("_new", F.when(op == DELETE, F.lit(None)).otherwise(F.struct(*image_cols)))
-    last_ok = F.max(F.when(ok, F.col("seq"))).over(Window.partitionBy(key))
-    v = v.withColumn("_final", ok & (F.col("seq") == last_ok))
+    # The last accepted change of each key: an aggregate, joined back on the key.
+    last_ok = v.where(ok & F.col(key).isNotNull()).groupBy(key).agg(F.max("seq").alias("_last_ok"))
+    v = v.join(last_ok, key, "left").withColumn("_final", ok & (F.col("seq") == F.col("_last_ok")))
 
     changes = v.select(
         "seq", "op", key, "status", "reject_reason", "_old", "_new", "changed_by", "changed_at", "_final"

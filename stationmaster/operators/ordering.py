@@ -37,6 +37,78 @@ def _range_parts(df: DataFrame, parts: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def stage(df: DataFrame, order: Sequence[Column], parts: int | None = None) -> DataFrame:
+    """Range-partition and sort on `order`, add `_part` and `_idx`, and checkpoint.
+
+    Row (`_part`, `_idx`) pairs then follow the global order and stay fixed
+    for every later use of the result.
+    """
+    k = _range_parts(df, parts)
+    return (
+        df.repartitionByRange(k, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_part", F.shiftright("_mid", 33).cast("int"))
+        .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
+        .drop("_mid")
+        .checkpoint(eager=True)
+    )
+
+
+def carry_last(staged: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """For each row of a `stage`d frame ordered by (key, ...), the last non-NULL value of each
+    expression among the earlier rows with the same key.
+
+    Inside a range partition this is a window over (partition, key), whose
+    size is bounded by the partition.  A key that continues from earlier
+    partitions takes the value carried out of them, found in a table with one
+    row per partition; so even a key holding a large share of all rows is
+    spread over many tasks.
+    """
+    names = list(values)
+    x = staged.select("*", *[e.alias(f"_cv_{n}") for n, e in values.items()])
+    before = Window.partitionBy("_part", key).orderBy("_idx").rowsBetween(Window.unboundedPreceding, -1)
+    for n in names:
+        x = x.withColumn(f"_lb_{n}", F.last(f"_cv_{n}", ignorenulls=True).over(before))
+    ends = x.groupBy("_part").agg(
+        F.min_by(key, "_idx").alias("_first_key"), F.max_by(key, "_idx").alias("_last_key")
+    )
+    # The last non-NULL value of the partition's last key, per partition.
+    last_keys = ends.select(F.col("_part").alias("_ep"), F.col("_last_key").alias("_ek"))
+    tails = (
+        x.join(F.broadcast(last_keys), (F.col("_part") == F.col("_ep")) & F.col(key).eqNullSafe(F.col("_ek")))
+        .groupBy("_part")
+        .agg(
+            *[
+                F.max_by(f"_cv_{n}", F.when(F.col(f"_cv_{n}").isNotNull(), F.col("_idx"))).alias(f"_tail_{n}")
+                for n in names
+            ]
+        )
+    )
+    per_part = ends.join(tails, "_part", "left")
+    # Partitions sharing a last key are consecutive; carry their newest tail forward.
+    run = Window.partitionBy("_last_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    per_part = per_part.select(
+        "_part", "_first_key", "_last_key", *[F.last(f"_tail_{n}", ignorenulls=True).over(run).alias(f"_run_{n}") for n in names]
+    )
+    prev = Window.orderBy("_part")
+    carry = per_part.select(
+        "_part",
+        F.when(
+            F.lag("_last_key").over(prev).eqNullSafe(F.col("_first_key")), F.lit(True)
+        ).alias("_continues"),
+        "_first_key",
+        *[F.lag(f"_run_{n}").over(prev).alias(f"_in_{n}") for n in names],
+    )
+    # One row per range partition: bounded by the partition count.
+    x = x.join(F.broadcast(carry), "_part")
+    from_before = F.coalesce(F.col("_continues"), F.lit(False)) & x[key].eqNullSafe(F.col("_first_key"))
+    for n in names:
+        x = x.withColumn(n, F.coalesce(F.col(f"_lb_{n}"), F.when(from_before, F.col(f"_in_{n}"))))
+    drop = ["_continues", "_first_key"] + [c for n in names for c in (f"_cv_{n}", f"_lb_{n}", f"_in_{n}")]
+    return x.drop(*drop)
+
+
 def positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -49,16 +121,7 @@ def positions(
     For each column c in `running`, `_cum_<c>` is the inclusive running sum
     of c in that order.  `order` must be a total order.
     """
-    k = _range_parts(df, parts)
-    staged = (
-        df.repartitionByRange(k, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_mid", 33).cast("int"))
-        .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
-        .drop("_mid")
-        .checkpoint(eager=True)
-    )
+    staged = stage(df, order, parts)
     aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(c).alias(f"_s_{c}") for c in running]
     per_part = staged.groupBy("_part").agg(*aggs)
     upto = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -62,3 +62,23 @@ def test_running_sum_is_null_until_a_value(spark):
     df = spark.createDataFrame([(1, None), (2, None), (3, 5), (4, None)], "id long, v long")
     got = {r.id: r._cum_v for r in positions(df, [F.col("id").asc()], running=["v"], parts=3).collect()}
     assert got == {1: None, 2: None, 3: 5, 4: 5}
+
+
+KEYED = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(min_value=0, max_value=2)), st.one_of(st.none(), st.integers(0, 50))),
+    min_size=1,
+    max_size=80,
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=KEYED, parts=st.integers(min_value=2, max_value=9))
+def test_carry_last_matches_native_window(spark, rows, parts):
+    from stationmaster.operators.ordering import carry_last, stage
+
+    df = spark.createDataFrame([(i, k, v) for i, (k, v) in enumerate(rows)], "seq long, k int, v int")
+    w = Window.partitionBy("k").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    expected = {r.seq: r.lv for r in df.select("seq", F.last("v", ignorenulls=True).over(w).alias("lv")).collect()}
+    staged = stage(df, [F.col("k").asc_nulls_first(), F.col("seq").asc()], parts=parts)
+    got = {r.seq: r.lv for r in carry_last(staged, "k", {"lv": F.col("v")}).collect()}
+    assert got == expected
