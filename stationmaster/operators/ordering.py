@@ -73,6 +73,12 @@ def carry_last(staged: DataFrame, key: str, values: dict[str, Column]) -> DataFr
     ends = x.groupBy("_part").agg(
         F.min_by(key, "_idx").alias("_first_key"), F.max_by(key, "_idx").alias("_last_key")
     )
+    # One row per non-empty range partition; most orders split no key, and then no carry is needed.
+    bounds = sorted(ends.collect(), key=lambda r: r["_part"])
+    if not any(a["_last_key"] == b["_first_key"] for a, b in zip(bounds, bounds[1:])):
+        for n in names:
+            x = x.withColumn(n, F.col(f"_lb_{n}"))
+        return x.drop(*[c for n in names for c in (f"_cv_{n}", f"_lb_{n}")])
     # The last non-NULL value of the partition's last key, per partition.
     last_keys = ends.select(F.col("_part").alias("_ep"), F.col("_last_key").alias("_ek"))
     tails = (
