@@ -38,16 +38,6 @@ def decimal_round(value: Column, places: int, precision: int) -> Column:
     return F.round(value, places).cast(T.DecimalType(precision, places))
 
 
-def exact_ratio(num: Column, den: Column, places: int, precision: int = 14) -> Column:
-    """num / den as an exactly rounded decimal; NULL when den is 0 or NULL.
-
-    Both sides are taken as decimals, so the division is exact to far more
-    places than are kept and the one rounding is half away from zero.
-    """
-    n = num.cast(T.DecimalType(38, 6)) if places > 4 else num.cast(T.DecimalType(38, 4))
-    return decimal_round(F.try_divide(n, den.cast(T.DecimalType(20, 0))), places, precision)
-
-
 def exact_mean(c: str | Column, places: int = 6, precision: int = 14) -> Column:
     """Mean of the non-NULL values, exactly rounded: sum / count."""
     c = col(c)

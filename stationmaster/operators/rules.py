@@ -44,10 +44,6 @@ def travel_time() -> Column:
     return F.coalesce(seconds_between(F.col("departure_time"), F.col("arrival_time")), F.col("length_of_travel"))
 
 
-def derive_travel_time(df: DataFrame) -> DataFrame:
-    return df.withColumn("length_of_travel", travel_time())
-
-
 def train_reason() -> Column:
     return first_failing((F.col("arrival_time") <= F.col("departure_time"), BAD_SCHEDULE))
 
@@ -71,10 +67,6 @@ def refreshed_age(as_of: dt.datetime, old: Column) -> Column:
     return F.when(changed, age_from_birth(dob, as_of)).otherwise(F.col("passenger_age"))
 
 
-def derive_age(df: DataFrame, as_of: dt.datetime) -> DataFrame:
-    return df.withColumn("passenger_age", derived_age(as_of))
-
-
 def passenger_reason(as_of: dt.datetime) -> Column:
     age = F.col("passenger_age")
     return first_failing(

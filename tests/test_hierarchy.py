@@ -1,7 +1,5 @@
 """Route walk: derived tree against a recursive DuckDB query, and the nine-route sample."""
 
-import datetime as dt
-
 from stationmaster import jobs
 from stationmaster.operators import hierarchy
 from tests.oracle import check
