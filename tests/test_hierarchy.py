@@ -14,6 +14,7 @@ def test_route_levels_matches_sql(spark, data_root):
 
 
 def test_small_tree_with_dangling_cycle_and_null_name(spark):
+    # Made-up routes for the test: a dangling parent, a two-node cycle and a NULL name.
     rows = [
         (1, "Network", None, 1),
         (2, "North", 1, 2),

@@ -14,6 +14,7 @@ def _rows(df):
 
 
 def test_upserts_deletes_and_compaction(spark):
+    # Made-up rows for the test.
     root = tempfile.mkdtemp(prefix="warehouse-test-")
     wh = Warehouse(spark, root, {"t": SCHEMA, "log": SCHEMA}, keys={"t": "k"}, compact_after=3)
     wh.commit(replace={"t": spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], SCHEMA)})

@@ -100,6 +100,7 @@ def test_ingest_outcomes_add_up(spark, feed_root):
 
 
 def test_key_renames_apply_only_unambiguous_pairs(spark):
+    # Made-up ids and rename pairs for the test.
     parents = spark.createDataFrame(
         [("AAAAA", "x"), ("BBBBB", "y"), ("CCCCC", "z"), ("EEEEE", "w")], "passenger_id string, name string"
     )
