@@ -299,3 +299,15 @@ SELECT train_id, departure_time, arrival_time, length_of_travel,
 FROM trains WHERE departure_time IS NOT NULL AND arrival_time IS NOT NULL
   AND length_of_travel IS DISTINCT FROM date_diff('second', departure_time, arrival_time)
 """
+
+
+def dashboard(b: DataFrame, p: DataFrame, t: DataFrame, as_of: dt.datetime, months: int = 12, k: int = 10) -> dict:
+    """The dashboard's three results: headline totals, recent months and top trains."""
+    from stationmaster.plans.revenue import dashboard_monthly
+    from stationmaster.plans.trains import dashboard_top_trains
+
+    return {
+        "totals": dashboard_totals(b, p, t),
+        "monthly": dashboard_monthly(b, as_of, months),
+        "top_trains": dashboard_top_trains(b, p, t, k),
+    }
