@@ -323,6 +323,14 @@ def stale_travel_lengths(spark: SparkSession, root: str) -> DataFrame:
     return ql.stale_travel_lengths(_t(spark, root))
 
 
+def audit_activity(spark: SparkSession, root: str) -> DataFrame:
+    return ql.audit_activity(read_table(spark, root, "audit_log"))
+
+
+def revenue_by_station(spark: SparkSession, root: str) -> DataFrame:
+    return tr.revenue_by_station(*_bpt(spark, root))
+
+
 # --- customers ---------------------------------------------------------------
 
 

@@ -311,3 +311,19 @@ def dashboard(b: DataFrame, p: DataFrame, t: DataFrame, as_of: dt.datetime, mont
         "monthly": dashboard_monthly(b, as_of, months),
         "top_trains": dashboard_top_trains(b, p, t, k),
     }
+
+
+def audit_activity(audit: DataFrame) -> DataFrame:
+    """Audit rows per day of change, operation type and changing user (NULLs form their own groups)."""
+    return (
+        audit.groupBy(F.to_date("changed_at").alias("change_date"), "operation_type", "changed_by")
+        .agg(F.count(F.lit(1)).alias("changes"), F.count_distinct("record_id").alias("records"))
+        .orderBy(F.col("change_date").asc_nulls_first(), "operation_type", F.col("changed_by").asc_nulls_first())
+    )
+
+
+AUDIT_ACTIVITY_SQL = """
+SELECT CAST(changed_at AS DATE) AS change_date, operation_type, changed_by, count(*) AS changes,
+       count(DISTINCT record_id) AS records
+FROM audit_log GROUP BY 1, 2, 3 ORDER BY 1 NULLS FIRST, 2, 3 NULLS FIRST
+"""

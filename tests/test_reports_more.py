@@ -43,6 +43,8 @@ CASES = [
     (jobs.duplicate_passengers, quality.DUPLICATE_PASSENGERS_SQL),
     (jobs.stale_passenger_ages, quality.STALE_PASSENGER_AGES_SQL),
     (jobs.stale_travel_lengths, quality.STALE_TRAVEL_LENGTHS_SQL),
+    (jobs.audit_activity, quality.AUDIT_ACTIVITY_SQL),
+    (jobs.revenue_by_station, trains.REVENUE_BY_STATION_SQL),
     (jobs.customer_lifetime_value, customers.CUSTOMER_LIFETIME_VALUE_SQL),
     (jobs.frequency_segments, customers.FREQUENCY_SEGMENTS_SQL),
     (jobs.customer_cohorts, customers.CUSTOMER_COHORTS_SQL),
