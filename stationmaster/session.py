@@ -28,7 +28,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     local-mode session without one gets a fresh folder of its own, since its
     driver and executors share one machine.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session checkpoints on the server, which names its own folder.
+        return
     if sc.getCheckpointDir():
         return
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -36,7 +40,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="stationmaster-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", path)
     sc.setCheckpointDir(path)
 
 
@@ -47,7 +50,8 @@ def shared_dir(spark: SparkSession) -> str:
     read from the session and never invented here.
     """
     ensure_checkpoint_dir(spark)
-    return spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return path.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
