@@ -30,9 +30,18 @@ PASSENGER_COLUMNS = ("passenger_fname", "passenger_lname", "passenger_dob", "pas
 
 
 def _key_reason(df: DataFrame, key: str) -> DataFrame:
-    """Reject rows whose key is NULL or occurs more than once in the batch."""
-    dup = df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(key)
-    flagged = df.join(dup.withColumn("_dup", F.lit(True)), key, "left")
+    """Reject rows whose key is NULL or occurs more than once in the batch.
+
+    Only the key column is shuffled to find repeated keys; that (normally
+    tiny) set is materialized once and joined back, so the rows themselves
+    are never copied before they are written.
+    """
+    dup = (
+        df.groupBy(key).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select(key)
+        .withColumn("_dup", F.lit(True))
+        .checkpoint(eager=True)
+    )
+    flagged = df.join(dup, key, "left")
     reason = (
         F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
         .when(F.col(key).isNull(), F.lit("missing key"))
@@ -49,18 +58,18 @@ def ingest_core_tables(
     Returns one row per (table_name, outcome) with the row count.
     """
     t = trains.withColumn("length_of_travel", rules.travel_time()).withColumn("reject_reason", rules.train_reason())
-    t = _key_reason(t, "train_id").checkpoint(eager=True)
+    t = _key_reason(t, "train_id")
     t_ok = t.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
     p = passengers.withColumn("passenger_age", rules.derived_age(as_of)).withColumn(
         "reject_reason", rules.passenger_reason(as_of)
     )
-    p = _key_reason(p, "passenger_id").checkpoint(eager=True)
+    p = _key_reason(p, "passenger_id")
     p_ok = p.where(F.col("reject_reason").isNull()).drop("reject_reason")
     t_new = rules.placeholders(p_ok, "train_id", t_ok, "train_id", schemas.TRAINS)
 
     b = bookings.withColumn("reject_reason", rules.booking_reason())
-    b = _key_reason(b, "booking_no").checkpoint(eager=True)
+    b = _key_reason(b, "booking_no")
     b_ok = b.where(F.col("reject_reason").isNull()).drop("reject_reason")
     p_new = rules.placeholders(b_ok, "passenger_id", p_ok, "passenger_id", schemas.PASSENGERS)
 
