@@ -45,3 +45,28 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     joined = tagged.join(latest, knames, "left")
     keep = ~F.col("_complete") | (F.col(order) >= F.col("_latest"))
     return joined.where(keep).select(*df.columns)
+
+
+def hot_keys(big: DataFrame, key: str, share: float = 0.001) -> DataFrame:
+    """Keys holding at least `share` of `big`'s rows: at most 1/share keys, whatever the data size.
+
+    Counting is a partial + final aggregate of the key column alone.
+    """
+    counts = big.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(share))).select(key)
+
+
+def split_join(big: DataFrame, small: DataFrame, key: str, share: float = 0.001) -> DataFrame:
+    """Inner equi-join of `big` with `small` (at most one row per key) that splits hot keys.
+
+    Rows of keys holding at least `share` of `big` join through a broadcast
+    of just those keys' `small` rows (at most 1/share rows), so a key with a
+    third of all rows is spread over every task that reads it; all other keys
+    take the ordinary shuffle join.
+    """
+    hot = F.broadcast(hot_keys(big, key, share).checkpoint(eager=True))
+    cold = big.join(hot, key, "left_anti").join(small, key)
+    small_hot = small.join(hot, key, "left_semi")
+    warm = big.join(hot, key, "left_semi").join(F.broadcast(small_hot), key)
+    return cold.unionByName(warm)

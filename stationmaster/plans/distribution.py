@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stationmaster.operators.ordering import join_key_stats, key_stats, ntile, percent_rank, positions
+from stationmaster.operators.relational import split_join
 from stationmaster.plans.duck import cents
 
 QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
@@ -153,7 +154,7 @@ def amount_quantiles_approx(b: DataFrame, quantiles=QUANTILES, accuracy: int = 1
 
 def booking_ranks(b: DataFrame, p: DataFrame) -> DataFrame:
     """Rank, dense rank and row number of passenger-matched bookings by amount, largest first."""
-    j = b.join(p.select("passenger_id", "passenger_fname", "passenger_lname"), "passenger_id").select(
+    j = split_join(b, p.select("passenger_id", "passenger_fname", "passenger_lname"), "passenger_id").select(
         "booking_no", "passenger_fname", "passenger_lname", "total_amount"
     )
     peers = key_stats(j.select("total_amount"), "total_amount", descending=True, nulls_first=False)
@@ -180,7 +181,7 @@ FROM bookings b JOIN passengers p ON b.passenger_id = p.passenger_id
 
 def booking_percentiles(b: DataFrame, p: DataFrame) -> DataFrame:
     """Quartile, percent rank and cumulative distribution of passenger-matched booking amounts."""
-    j = b.join(p.select("passenger_id", "passenger_fname", "passenger_lname"), "passenger_id").select(
+    j = split_join(b, p.select("passenger_id", "passenger_fname", "passenger_lname"), "passenger_id").select(
         "booking_no", "passenger_fname", "passenger_lname", "total_amount"
     )
     peers = key_stats(j.select("total_amount"), "total_amount", descending=False, nulls_first=True)
