@@ -9,6 +9,7 @@ so the same logic runs on any table.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,8 @@ from stationmaster.sources.catalog import load_tables
 from stationmaster.sources.tables import read_table, read_tables, table_path
 from stationmaster.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # The report date used by every clock-dependent job.
 AS_OF = dt.datetime(2025, 7, 1, 0, 0, 0)
 
@@ -479,7 +482,8 @@ def empty_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def purge_audit_log(spark: SparkSession, root: str) -> DataFrame:
     db = _catalog(spark, "purge", root, ["audit_log"])
-    survivors, _message = up.purge_audit_log(spark, db, AS_OF, retention_days=90)
+    survivors, message = up.purge_audit_log(spark, db, AS_OF, retention_days=90)
+    log.info(message)
     return survivors
 
 

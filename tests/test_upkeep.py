@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import tempfile
 import os
 
 import pyarrow.parquet as pq
@@ -86,3 +87,13 @@ def test_backup_reconciliation_counts_match(spark, data_root):
     rows = {r.table_name: r.record_count for r in jobs.backup_reconciliation(spark, data_root).collect()}
     assert rows["PASSENGERS"] == rows["PASSENGERS_BACKUP"] == read_table(spark, data_root, "passengers").count()
     assert rows["TRAINS"] == rows["TRAINS_BACKUP"] == read_table(spark, data_root, "trains").count()
+
+
+def test_purge_reports_deleted_count(spark, data_root):
+    from stationmaster.plans import upkeep as up
+    from stationmaster.sources.catalog import load_tables
+
+    audit = read_table(spark, data_root, "audit_log")
+    load_tables(spark, "purge_message_check", f"{tempfile.mkdtemp(prefix='purge-')}", {"audit_log": audit})
+    survivors, message = up.purge_audit_log(spark, "purge_message_check", dt.datetime(2025, 7, 1))
+    assert message == f"Deleted {audit.count() - survivors.count()} audit log records older than 90 days"
