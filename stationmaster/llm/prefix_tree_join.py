@@ -23,9 +23,10 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stationmaster.llm import bloom
 from stationmaster.llm.components import components
 from stationmaster.llm.hashing import Prefixes, mixed
 from stationmaster.llm.text import whole
@@ -33,6 +34,8 @@ from stationmaster.session import ensure_checkpoint_dir
 
 #: Counters in the table that orders n-grams, and the parts in which it is summed.
 COUNTERS, _SEGMENTS = 1 << 22, 64
+#: Rows of one n-gram that are looked at together.
+_GRAM_ROWS = 20_000
 _BLANK = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r "))
 
 
@@ -146,27 +149,41 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     texts = docs.select(F.col(key).alias("id"), whole(text).alias("text"))
-    order = spark.sparkContext.broadcast(_counts(texts.select("text"), size))
-
-    @F.arrow_udf("struct<n: bigint, same: binary, rare: array<bigint>>")
-    def outline(batch: pa.Array) -> pa.Array:
-        n, same, rare = [], [], []
+    logs = _counts(texts.select("text"), size)
+    usual = 2 * 2 ** (float(np.median(logs)) / 4)  # what a counter holds without a frequent n-gram
+    order = spark.sparkContext.broadcast(logs)
+
+    @F.arrow_udf("struct<n: bigint, same: binary>")
+    def whole_set(batch: pa.Array) -> pa.Array:
+        sets = [shingles(t.as_py(), size) for t in batch]
+        same = [np.array([len(s), s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)], dtype=np.uint64).tobytes() for s in sets]
+        return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary())], names=["n", "same"])
+
+    @F.arrow_udf("array<struct<gram: bigint, parts: int>>")
+    def rarest(batch: pa.Array) -> pa.Array:
+        grams, parts, sizes = [np.zeros(0, np.int64)], [np.zeros(0)], [0]
         for t in batch:
             s = shingles(t.as_py(), size)
-            first = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
-            common = order.value[s & np.uint64(COUNTERS - 1)]
-            ranked = s[np.argsort(common, kind="stable")]  # s is sorted: ties go by the n-gram itself
-            n.append(len(s))
-            same.append(np.array([len(s), s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)], dtype=np.uint64).tobytes())
-            rare.append(ranked[:first].view(np.int64))
-        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(same, pa.binary()), pa.array(rare, pa.list_(pa.int64()))], names=["n", "same", "rare"])
-
-    outlines = texts.select("id", outline("text").alias("o")).select("id", "o.*").checkpoint()
-    classes = outlines.where("n > 0").groupBy("same").agg(F.min("id").alias("first"), F.first("rare").alias("rare"))
-    classes = classes.checkpoint()
-    grams = classes.select("first", F.explode("rare").alias("gram"))
-    least = grams.groupBy("gram").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most").drop("most")
-    blocks = components(grams.join(least, "gram"), "first", "least")
+            logs = order.value[s & np.uint64(COUNTERS - 1)]
+            first = np.argsort(logs, kind="stable")[: len(s) - -(-percent * len(s) // 100) + 1]  # s is sorted: ties go by the n-gram itself
+            grams.append(s[first].view(np.int64))
+            parts.append(np.maximum((np.exp2(logs[first] / 4.0) - usual) / _GRAM_ROWS, 1))
+            sizes.append(len(first))
+        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(grams)), pa.array(np.ceil(np.concatenate(parts)).astype(np.int32))], names=["gram", "parts"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), rows)
+
+    members = texts.select("id", whole_set("text").alias("o")).select("id", "o.*").checkpoint()
+    classes = members.where("n > 0").groupBy("same").agg(F.min("id").alias("first")).checkpoint()
+    # Copies of an earlier text stay out, but for the few that the filter lets through.
+    firsts = bloom.picker(classes.select(F.xxhash64("first")))
+    grams = texts.where(firsts(F.xxhash64("id"))).select("id", F.explode(rarest("text")).alias("g")).select("id", "g.*")
+    # All holders of an n-gram hang from the least of them; those of a very frequent one do so part by
+    # part, and the parts hang from the n-gram itself, which is one more node.
+    grams = grams.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+    grams = grams.withColumn("least", F.min("id").over(Window.partitionBy("gram", "part")))
+    links = grams.select("id", F.when(F.col("id") != F.col("least"), F.col("least")).when(F.col("parts") > 1, F.col("gram")).alias("to"))
+    blocks = components(links.where("to is not null"), "id", "to").checkpoint()
+    inside = bloom.picker(blocks.select(F.xxhash64("node")))
 
     slices = blocks.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(slice_size)).cast("int").alias("slices"))
     placed = blocks.join(slices, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int"))
@@ -174,7 +191,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     others = F.filter(F.sequence(F.lit(0), F.col("slices") - 1), lambda i: (i != F.col("own")) | (F.col("slices") == 1))
     placed = placed.withColumn("other", F.explode(others))
     placed = placed.select("node", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("group"))
-    together = texts.join(placed, texts["id"] == placed["node"]).select("group", "id", "text")
+    together = texts.where(inside(F.xxhash64("id"))).join(placed, texts["id"] == placed["node"]).select("group", "id", "text")
     together = together.repartition("group").sortWithinPartitions("group", "id")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,6 +203,6 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
 
     kind = docs.schema[key].dataType.simpleString()
     found = components(together.mapInPandas(link, f"a {kind}, b {kind}"))
-    members = outlines.select("id", "n", "same").join(classes.select("same", "first"), "same", "left")
-    out = members.join(found, members["first"] == found["node"], "left")
+    rows = members.join(classes, "same", "left")
+    out = rows.join(found, rows["first"] == found["node"], "left")
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component_id"))

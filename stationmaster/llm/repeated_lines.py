@@ -11,20 +11,14 @@ suspected and counted in vain, which costs time but never changes the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationmaster.llm import bloom
 from stationmaster.llm.text import lower_ascii, strip, whole
 
-#: Parts in which the filters are merged.
-_SEGMENTS = 256
-
-
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -42,51 +36,8 @@ def _hashes(lines: Column, min_chars: int) -> Column:
     return F.transform(lines, lambda x: F.when(F.length(strip(x)) >= min_chars, F.xxhash64(F.lower(strip(x)))).otherwise(F.lit(0).cast("bigint")))
 
 
-def _bits(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """The two positions of each hash, one row per hash."""
-    h = hashes.view(np.uint64)
-    return np.stack([h & np.uint64(bits - 1), (h >> np.uint64(32)) & np.uint64(bits - 1)], axis=1)
-
-
-def seen_twice(hashes: DataFrame, bits: int) -> np.ndarray:
-    """The filter of hashes that occur twice or more in the only column of `hashes`, as packed bits.
-
-    Each task sends the positions that it set once and those it set for a repeated hash.  A position set
-    by two tasks counts as repeated: that holds for every hash that both have met.
-    """
-    span = max(8, bits // _SEGMENTS)
-
-    def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [x.iloc[:, 0].to_numpy(dtype=np.int64) for x in batches]
-        if not parts:
-            return
-        values, counts = np.unique(np.concatenate(parts), return_counts=True)
-        once, twice = np.unique(_bits(values, bits)), np.unique(_bits(values[counts > 1], bits))
-        for s in np.unique(once // np.uint64(span)).astype(int):
-            own = [x[np.searchsorted(x, np.uint64(s * span)) : np.searchsorted(x, np.uint64((s + 1) * span))] - np.uint64(s * span) for x in (once, twice)]
-            yield pd.DataFrame({"segment": [s], "once": [own[0].astype(np.uint32).tobytes()], "twice": [own[1].astype(np.uint32).tobytes()]})
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        maps: dict[int, np.ndarray] = {}
-        for x in batches:
-            for s, once, twice in zip(x["segment"], x["once"], x["twice"], strict=True):
-                seen = maps.setdefault(s, np.zeros(span, dtype=np.uint8))  # 1: set once, 2: set again
-                at = np.frombuffer(once, dtype=np.uint32)
-                seen[at] = np.minimum(seen[at] + 1, 2)
-                seen[np.frombuffer(twice, dtype=np.uint32)] = 2
-        for s, seen in maps.items():
-            yield pd.DataFrame({"segment": [s], "bits": [np.packbits(seen == 2, bitorder="little").tobytes()]})
-
-    sent = hashes.mapInPandas(fill, "segment int, once binary, twice binary").repartition("segment")
-    out = np.zeros(bits // 8, dtype=np.uint8)
-    for row in sent.mapInPandas(merge, "segment int, bits binary").collect():
-        part = np.frombuffer(row["bits"], dtype=np.uint8)
-        out[row["segment"] * (span // 8) :][: len(part)] = part
-    return out
-
-
 def drop_shared_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 40, min_docs: int = 5, max_bits: int = 1 << 30
+    docs: DataFrame, key: str = "doc_id", text: str = "text", min_chars: int = 40, min_docs: int = 5, max_bits: int = bloom.MAX_BITS
 ) -> DataFrame:
     """Every row with its text less the shared lines, `n_lines` before and `n_dropped`.
 
@@ -97,17 +48,14 @@ def drop_shared_lines(
     """
     spark = docs.sparkSession
     hashed = docs.select(F.explode(F.array_distinct(_hashes(_lines(whole(text)), min_chars))).alias("h")).where("h != 0")
-    lines = hashed.count()
-    bits = min(max_bits, 1 << max(16, (8 * lines).bit_length()))
-    repeated = spark.sparkContext.broadcast(seen_twice(hashed, bits))
+    repeated = spark.sparkContext.broadcast(bloom.fill(hashed, bloom.bits_for(hashed.count(), max_bits), times=2))
 
     @F.arrow_udf("array<boolean>")
     def suspected(hashes: pa.Array) -> pa.Array:
         flat = hashes.flatten().to_numpy(zero_copy_only=False).astype(np.int64, copy=False)
-        at = _bits(flat, bits)
-        found = ((repeated.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1) & (flat != 0)
+        hit = bloom.found(flat, repeated.value) & (flat != 0)
         sizes = hashes.value_lengths().to_numpy(zero_copy_only=False)
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(found))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(hit))
 
     marked = docs.withColumn(text, whole(text)).withColumn("_suspected", suspected(_hashes(_lines(F.col(text)), min_chars)))
     held = F.array_contains("_suspected", True)
