@@ -12,9 +12,11 @@ from stationmaster.llm import (
     chunk_reuse,
     compression_quality,
     hash_tree,
+    neighbour_graph,
     ngram_ratio,
     prefix_tree_join,
     repeated_lines,
+    repeated_passages,
     token_store,
 )
 from stationmaster.llm.text import whole, words
@@ -114,6 +116,18 @@ def store_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("doc_id", "start", "n_tokens", token_store.ids_crc32("tokens").alias("ids_crc32"))
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 400 bytes that occur elsewhere too."""
+    left = repeated_passages.drop_repeated_passages(_read(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector; the first of each group is kept."""
+    found = neighbour_graph.near_vectors(_read(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 # The stages of a corpus pipeline: documents in, documents out.
 
 
