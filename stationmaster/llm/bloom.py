@@ -68,9 +68,14 @@ def found(hashes: np.ndarray, filled: np.ndarray) -> np.ndarray:
     return ((filled[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=1)
 
 
+def of(hashes: DataFrame) -> np.ndarray:
+    """The filter of all `hashes`, of a size to suit them."""
+    return fill(hashes, bits_for(hashes.count()))
+
+
 def picker(hashes: DataFrame) -> Callable[[Column], Column]:
     """A condition on hashes that holds for all those in `hashes` and for few others."""
-    filled = hashes.sparkSession.sparkContext.broadcast(fill(hashes, bits_for(hashes.count())))
+    filled = hashes.sparkSession.sparkContext.broadcast(of(hashes))
 
     @F.arrow_udf("boolean")
     def picked(h: pa.Array) -> pa.Array:

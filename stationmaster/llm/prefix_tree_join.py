@@ -5,9 +5,10 @@ at least `percent` % of the union.  The join is exact up to 64-bit hashes of n-g
 
 1. Texts with equal sets form one class, and only the first of a class goes on.
 2. All n-grams have one global order, rare ones first, from a count over the whole corpus in a table of
-   fixed size.  Linked sets must share one of their first (100 - percent) % + 1 n-grams in that order, so
-   sets are brought together by these.  Whatever is connected that way forms a block.  Most texts share
-   none of their rarest n-grams and stop here.
+   fixed size.  A linked text may lack (100 - percent) % of the n-grams.  So of the first twice as many and
+   one, more than half must occur in another text, which few texts fulfil; the others stop here.  And
+   linked sets share one of the first half, so sets are brought together by these.  Whatever is connected
+   that way forms a block.
 3. Each block's sets are stored in a prefix tree, frequent n-grams first.  One walk serves all sets of the
    block: the overlap with the path is counted once for everything below it, and a set leaves the walk
    where even all n-grams that remain on both sides could not make it similar enough, or where it is
@@ -17,7 +18,7 @@ at least `percent` % of the union.  The join is exact up to 64-bit hashes of n-g
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -39,22 +40,47 @@ _GRAM_ROWS = 20_000
 _BLANK = np.isin(np.arange(256), list(b"\t\n\x0b\x0c\r "))
 
 
-def shingles(text: str | None, size: int = 5) -> np.ndarray:
-    """Sorted distinct hashes of the runs of `size` words, A-Z in lower case.
+def shingle_sets(texts: Iterable[str | None], size: int = 5) -> Iterator[np.ndarray]:
+    """For each text the sorted distinct hashes of its runs of `size` words, A-Z in lower case.
 
-    A text of fewer words has one, of all its words; a text without words has none.
+    A text of fewer words has one, of all its words; a text without words has none.  Texts are hashed
+    together, about a megabyte at a time.
     """
-    data = (text or "").encode("utf-8").lower()  # bytes: A-Z only
-    blank = np.concatenate([[True], _BLANK[np.frombuffer(data, dtype=np.uint8)], [True]])
-    edges = np.flatnonzero(blank[1:] != blank[:-1])
-    if not len(edges):
+    some, total = [], 0
+    for text in texts:
+        some.append((text or "").encode("utf-8").lower())  # bytes: A-Z only
+        total += len(some[-1])
+        if total >= 1 << 20:
+            yield from _hashed_together(some, size)
+            some, total = [], 0
+    yield from _hashed_together(some, size)
+
+
+def _hashed_together(texts: list[bytes], size: int) -> Iterator[np.ndarray]:
+    data = b" ".join([b"", *texts, b""])
+    blank = _BLANK[np.frombuffer(data, dtype=np.uint8)]
+    edges = 1 + np.flatnonzero(blank[1:] != blank[:-1])
+    starts = edges[::2]
+    w = Prefixes(data).of(starts, edges[1::2])
+    runs = _runs(w, size)
+    ends = np.searchsorted(starts, 1 + np.cumsum([len(t) + 1 for t in texts])) if texts else []
+    begin = 0
+    for end in ends:
+        h = runs[begin : end - size + 1] if end - begin >= size else _runs(w[begin:end], end - begin)
+        begin = end
+        h = np.sort(h)
+        yield h[np.append(True, h[1:] != h[:-1])] if len(h) else h
+
+
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of `size` words."""
+    n = len(words) - size + 1
+    if n < 1 or not size:
         return np.zeros(0, dtype=np.uint64)
-    w = Prefixes(data).of(edges[::2], edges[1::2])
-    run = min(size, len(w))
-    h = np.full(len(w) - run + 1, run, dtype=np.uint64)
-    for i in range(run):
-        h = mixed(h * np.uint64(0x9E3779B97F4A7C15) + w[i : len(w) - run + 1 + i])
-    return np.unique(h)
+    h = np.full(n, size, dtype=np.uint64)
+    for i in range(size):
+        h = h * np.uint64(0x9E3779B97F4A7C15) + (words[i : n + i] ^ np.uint64(i))
+    return mixed(h)
 
 
 def _counts(texts: DataFrame, size: int) -> np.ndarray:
@@ -64,8 +90,8 @@ def _counts(texts: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = np.zeros(COUNTERS, dtype=np.uint32)
         for x in batches:
-            for text in x.iloc[:, 0]:
-                np.add.at(found, shingles(text, size) & np.uint64(COUNTERS - 1), 1)
+            for s in shingle_sets(x.iloc[:, 0], size):
+                np.add.at(found, s & np.uint64(COUNTERS - 1), np.uint32(1))
         if found.any():
             yield pd.DataFrame({"segment": range(_SEGMENTS), "counts": [zlib.compress(found[s * span : (s + 1) * span].tobytes(), 1) for s in range(_SEGMENTS)]})
 
@@ -139,7 +165,7 @@ def tree_join(sets: list[np.ndarray], percent: int = 80) -> np.ndarray:
     return label
 
 
-def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, slice_size: int = 2000) -> DataFrame:
+def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, slice_size: int = 500) -> DataFrame:
     """`key`, `n_shingles` and `component_id`, the least key reachable by links, for every row.
 
     NULL, empty and blank texts have no n-gram and link with nothing.  Keys must be unique.  Every link
@@ -155,33 +181,44 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
 
     @F.arrow_udf("struct<n: bigint, same: binary>")
     def whole_set(batch: pa.Array) -> pa.Array:
-        sets = [shingles(t.as_py(), size) for t in batch]
-        same = [np.array([len(s), s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)], dtype=np.uint64).tobytes() for s in sets]
-        return pa.StructArray.from_arrays([pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary())], names=["n", "same"])
-
-    @F.arrow_udf("array<struct<gram: bigint, parts: int>>")
-    def rarest(batch: pa.Array) -> pa.Array:
-        grams, parts, sizes = [np.zeros(0, np.int64)], [np.zeros(0)], [0]
-        for t in batch:
-            s = shingles(t.as_py(), size)
-            logs = order.value[s & np.uint64(COUNTERS - 1)]
-            first = np.argsort(logs, kind="stable")[: len(s) - -(-percent * len(s) // 100) + 1]  # s is sorted: ties go by the n-gram itself
-            grams.append(s[first].view(np.int64))
-            parts.append(np.maximum((np.exp2(logs[first] / 4.0) - usual) / _GRAM_ROWS, 1))
-            sizes.append(len(first))
-        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(grams)), pa.array(np.ceil(np.concatenate(parts)).astype(np.int32))], names=["gram", "parts"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), rows)
+        sets = shingle_sets((t.as_py() for t in batch), size)
+        sums = np.array([(len(s), s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)) for s in sets], dtype=np.uint64).reshape(-1, 3)
+        return pa.StructArray.from_arrays([pa.array(sums[:, 0].astype(np.int64)), pa.array([x.tobytes() for x in sums], pa.binary())], names=["n", "same"])
 
     members = texts.select("id", whole_set("text").alias("o")).select("id", "o.*").checkpoint()
     classes = members.where("n > 0").groupBy("same").agg(F.min("id").alias("first")).checkpoint()
     # Copies of an earlier text stay out, but for the few that the filter lets through.
-    firsts = bloom.picker(classes.select(F.xxhash64("first")))
-    grams = texts.where(firsts(F.xxhash64("id"))).select("id", F.explode(rarest("text")).alias("g")).select("id", "g.*")
-    # All holders of an n-gram hang from the least of them; those of a very frequent one do so part by
-    # part, and the parts hang from the n-gram itself, which is one more node.
+    firsts = spark.sparkContext.broadcast(bloom.of(classes.select(F.xxhash64("first"))))
+
+    @F.arrow_udf("struct<need: int, grams: array<struct<gram: bigint, near: boolean, parts: int>>>")
+    def rarest(batch: pa.Array, ids: pa.Array) -> pa.Array:
+        wanted = bloom.found(ids.to_numpy(zero_copy_only=False), firsts.value)
+        grams, near, parts, sizes, need = [np.zeros(0, np.int64)], [np.zeros(0, bool)], [np.zeros(0)], [0], []
+        for s in shingle_sets((t.as_py() if w else None for t, w in zip(batch, wanted, strict=True)), size):
+            logs = order.value[s & np.uint64(COUNTERS - 1)]
+            apart = len(s) - -(-percent * len(s) // 100)  # n-grams that a linked text may lack
+            first = np.argsort(logs, kind="stable")[: 2 * apart + 1]  # s is sorted: ties go by the n-gram itself
+            grams.append(s[first].view(np.int64))
+            near.append(np.arange(len(first)) <= apart)
+            parts.append(np.maximum((np.exp2(logs[first] / 4.0) - usual) / _GRAM_ROWS, 1))
+            sizes.append(len(first))
+            need.append(len(first) - apart)
+        columns = [pa.array(np.concatenate(grams)), pa.array(np.concatenate(near)), pa.array(np.ceil(np.concatenate(parts)).astype(np.int32))]
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), pa.StructArray.from_arrays(columns, names=["gram", "near", "parts"]))
+        return pa.StructArray.from_arrays([pa.array(need, pa.int32()), lists], names=["need", "grams"])
+
+    grams = texts.select("id", rarest("text", F.xxhash64("id")).alias("r"))
+    grams = grams.select("id", "r.need", F.explode("r.grams").alias("g")).select("id", "need", "g.*")
+    # A very frequent n-gram is looked at part by part.
     grams = grams.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
-    grams = grams.withColumn("least", F.min("id").over(Window.partitionBy("gram", "part")))
-    links = grams.select("id", F.when(F.col("id") != F.col("least"), F.col("least")).when(F.col("parts") > 1, F.col("gram")).alias("to"))
+    holders = Window.partitionBy("gram", "part")
+    shared = grams.withColumn("others", F.min("id").over(holders) != F.max("id").over(holders))
+    shared = shared.where(F.col("others") | (F.col("parts") > 1)).drop("others").checkpoint()
+    able = shared.groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.first("need").alias("need")).where("n >= need").select("id")
+    # All able holders of an n-gram hang from the least of them; the parts of a frequent one hang from the
+    # n-gram itself, which is one more node.
+    links = shared.where("near").join(able, "id").withColumn("least", F.min("id").over(holders))
+    links = links.select("id", F.when(F.col("id") != F.col("least"), F.col("least")).when(F.col("parts") > 1, F.col("gram")).alias("to"))
     blocks = components(links.where("to is not null"), "id", "to").checkpoint()
     inside = bloom.picker(blocks.select(F.xxhash64("node")))
 
@@ -195,7 +232,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     together = together.repartition("group").sortWithinPartitions("group", "id")
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (r for x in batches for r in zip(x["group"], x["id"], (shingles(t, size) for t in x["text"]), strict=True))
+        rows = (r for x in batches for r in zip(x["group"], x["id"], shingle_sets(x["text"], size), strict=True))
         for _, group in groupby(rows, key=lambda r: r[0]):
             _, ids, sets = zip(*group, strict=True)
             ids = np.array(ids)

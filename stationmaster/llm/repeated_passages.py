@@ -67,12 +67,19 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def _repeated(stretches: list[bytes], often: list[bool], length: int) -> list[np.ndarray]:
-    """For each different stretch of one anchor, which of its strings occur elsewhere."""
-    hashes = [Prefixes(s).of(np.arange(len(s) - length + 1), np.arange(length, len(s) + 1)) for s in stretches]
-    _, inverse, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    found = np.split(counts[inverse] > 1, np.cumsum([len(h) for h in hashes])[:-1])
-    return [f | o for f, o in zip(found, often, strict=True)]
+def _repeated(stretches: list[bytes], often: np.ndarray, length: int) -> list[np.ndarray]:
+    """For each different stretch, which of its strings occur elsewhere; all stretches of an anchor are there."""
+    sizes = np.array([len(s) for s in stretches])
+    strings = sizes - length + 1
+    stops = np.cumsum(strings)
+    at = np.arange(stops[-1]) + np.repeat(np.cumsum(sizes) - sizes - (stops - strings), strings)
+    hashes = Prefixes(b"".join(stretches)).of(at, at + length)
+    order = np.argsort(hashes)
+    same = hashes[order[1:]] == hashes[order[:-1]]
+    found = np.repeat(often, strings)
+    found[order[1:][same]] = True
+    found[order[:-1][same]] = True
+    return np.split(found, stops[:-1])
 
 
 def _cut(data: bytes, marks: dict[int, bytes], length: int) -> tuple[bytes, int]:
@@ -130,14 +137,22 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
                     })
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def marked(rows: list[tuple]) -> pd.DataFrame:
+            _, names, n, stretches = zip(*rows, strict=True)
+            found = _repeated(list(stretches), np.array(n) > 1, length)
+            return pd.DataFrame([(s, np.packbits(m).tobytes()) for s, m in zip(names, found, strict=True) if m.any()], columns=["stretch", "bits"])
+
         rows = (r for x in batches for r in zip(x["anchor"], x["stretch"], x["n"], x["bytes"], strict=True))
+        some: list[tuple] = []  # whole groups, compared together: equal strings have equal anchors anyway
         for _, group in groupby(rows, key=lambda r: r[0]):
-            _, names, n, stretches = zip(*group, strict=True)
-            if len(names) > 1 or n[0] > 1:
-                marks = _repeated(list(stretches), [c > 1 for c in n], length)
-                some = [(s, np.packbits(m).tobytes()) for s, m in zip(names, marks, strict=True) if m.any()]
-                if some:
-                    yield pd.DataFrame(some, columns=["stretch", "bits"])
+            own = list(group)
+            if len(own) > 1 or own[0][2] > 1:
+                some += own
+            if len(some) >= 1000:
+                yield marked(some)
+                some = []
+        if some:
+            yield marked(some)
 
     pieces = long.select("data").mapInPandas(cut_out, "anchor bigint, stretch bigint, n bigint, bytes binary")
     different = pieces.groupBy("anchor", "stretch", "bytes").agg(F.sum("n").alias("n")).select("anchor", "stretch", "n", "bytes")

@@ -9,12 +9,12 @@ of a few documents without the rest.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -25,6 +25,28 @@ PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 WORDS_KEPT, LONGEST_KEPT = 700_000, 64
 
 
+class _Beside(Exception):
+    """A space stands beside other white space."""
+
+
+class _Words(dict):
+    """Token ids of words after a space, found out when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise _Beside
+        ids = self._encode(" " + word)
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= WORDS_KEPT:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class ByteEncoder:
     """Encodes whole texts as the byte-level BPE tokenizer in the file `path` does; one per worker.
 
@@ -46,7 +68,7 @@ class ByteEncoder:
         plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
         others = [b for b in range(256) if b not in plain]
         self._letters = {b: 256 + i for i, b in enumerate(others)}
-        self._words: dict[str, bytes] = {}
+        self._words = _Words(self._run)
         self._parts: dict[str, bytes] = {}
 
     def _part(self, part: str) -> bytes:
@@ -83,18 +105,10 @@ class ByteEncoder:
         first, *rest = text.split(" ")
         if rest and (not first or first[-1].isspace()):
             return self._apart(first, rest)
-        found = list(map(self._words.get, rest))
-        if None in found:
-            for i, (word, ids) in enumerate(zip(rest, found, strict=True)):
-                if ids is None:
-                    if not word or word[0].isspace() or word[-1].isspace():
-                        return self._apart(first, rest)
-                    ids = found[i] = self._run(" " + word)
-                    if len(word) <= LONGEST_KEPT:
-                        if len(self._words) >= WORDS_KEPT:
-                            self._words.clear()
-                        self._words[word] = ids
-        return b"".join([self._run(first), *found])
+        try:
+            return self._run(first) + b"".join(map(self._words.__getitem__, rest))
+        except _Beside:
+            return self._apart(first, rest)
 
 
 def write_tokens(
@@ -147,9 +161,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(F.broadcast(files), "part").withColumn("start", F.col("_before") + F.col("ahead")).drop("_before", "part", "ahead")
 
 
-@F.arrow_udf("bigint")
-def ids_crc32(tokens: pa.Array) -> pa.Array:
+def ids_crc32(tokens: str) -> Column:
     """Unsigned CRC-32 of each row's ids as little-endian unsigned 32-bit integers."""
-    flat = memoryview(np.ascontiguousarray(tokens.flatten().to_numpy(zero_copy_only=False), dtype="<u4")).cast("B")
-    stops = np.concatenate([[0], np.cumsum(tokens.value_lengths().to_numpy(zero_copy_only=False))]) * 4
-    return pa.array([zlib.crc32(flat[a:b]) for a, b in zip(stops[:-1].tolist(), stops[1:].tolist(), strict=True)], pa.int64())
+
+    @F.arrow_udf("bigint")
+    def crc32(lists: pa.Array) -> pa.Array:
+        flat = memoryview(np.ascontiguousarray(lists.flatten().to_numpy(zero_copy_only=False), dtype="<u4")).cast("B")
+        stops = 4 * np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+        return pa.array([zlib.crc32(flat[a:b]) for a, b in zip(stops[:-1].tolist(), stops[1:].tolist(), strict=True)], pa.int64())
+
+    return crc32(F.col(tokens))
