@@ -6,6 +6,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,19 +55,29 @@ def mean_from_parts(total: Column, n: Column, places: int = 6, precision: int =
     return _mean_of(total, n, places, precision)
 
 
+def rounded_ratio(n: Column, d: Column, places: int, precision: int) -> Column:
+    """n / d rounded half away from zero, once; NULL when d is 0.
+
+    It divides whole numbers, so no digit is lost before the rounding.
+    """
+    whole = T.DecimalType(38, 0)
+    unit = F.lit(Decimal(10) ** 6)  # both sides in millionths
+    top = (F.abs(n.cast(T.DecimalType(24, 6)) * unit).cast(whole) * F.lit(2 * 10**places)).cast(whole)
+    bottom = F.abs(d.cast(T.DecimalType(24, 6)) * unit).cast(whole)
+    quotient = F.call_function("div", (top + bottom).cast(whole), (bottom * F.lit(2)).cast(whole))
+    signed = F.when((n < 0) != (d < 0), -quotient).otherwise(quotient).cast(T.DecimalType(20, 0))
+    return F.when(d != 0, (signed * F.lit(Decimal(1).scaleb(-places))).cast(T.DecimalType(precision, places)))
+
+
 def pct_change(cur: Column, prev: Column, places: int = 2) -> Column:
     """(cur - prev) / prev * 100, exactly rounded; NULL when prev is 0."""
-    d38 = T.DecimalType(38, 10)
-    diff = (cur.cast(d38) - prev.cast(d38)) * F.lit(100)
-    return decimal_round(F.try_divide(diff, prev.cast(d38)), places, 20)
+    exact = T.DecimalType(24, 4)
+    return rounded_ratio((cur.cast(exact) - prev.cast(exact)) * F.lit(100), prev, places, 20)
 
 
 def share_pct(part: Column, whole: Column, places: int = 2) -> Column:
-    """part / whole * 100 as decimal(10,2)."""
-    d38 = T.DecimalType(38, 10)
-    return decimal_round(
-        F.try_divide(part.cast(d38) * F.lit(100), whole.cast(d38)), places, 10
-    )
+    """part / whole * 100 as decimal(10,2), exactly rounded."""
+    return rounded_ratio(part.cast(T.DecimalType(24, 4)) * F.lit(100), whole, places, 10)
 
 
 def money_text(c: Column) -> Column:

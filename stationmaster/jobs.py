@@ -483,7 +483,7 @@ def empty_tables(spark: SparkSession, root: str) -> DataFrame:
 def purge_audit_log(spark: SparkSession, root: str) -> DataFrame:
     db = _catalog(spark, "purge", root, ["audit_log"])
     survivors, message = up.purge_audit_log(spark, db, AS_OF, retention_days=90)
-    log.info(message)
+    log.warning(message)
     return survivors
 
 

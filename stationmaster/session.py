@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+#: Bytes that travel to a Python worker at once; a worker holds a few batches.
+ARROW_BATCH = 8 << 20
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the session zone to UTC.
+    """Pin the session zone to UTC, and keep the batches of Python functions small.
 
     The tables hold zone-less timestamps; `date_format` and `timestampdiff`
     still shift values that fall into a daylight-saving gap of a non-UTC
@@ -17,6 +21,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BATCH))
     ensure_checkpoint_dir(spark)
     return spark
 

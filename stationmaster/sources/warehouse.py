@@ -89,9 +89,12 @@ class Warehouse:
             self._log_cache = sorted(rows, key=lambda r: (r.committed_at, r.commit))
         return self._log_cache
 
-    def last_batch(self) -> int:
-        """Largest stream batch id committed, or -1."""
-        return max((r.batch_id for r in self.log() if r.batch_id is not None), default=-1)
+    def last_batch(self, table: str) -> int:
+        """Largest stream batch id committed to `table`, or -1.
+
+        Each stream numbers its own batches, so it asks for a table that only it writes.
+        """
+        return max((r.batch_id for r in self.log() if r.table == table and r.batch_id is not None), default=-1)
 
     def notes(self, table: str) -> list[dict]:
         """Notes of a table's commits, oldest first."""

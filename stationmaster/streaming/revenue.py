@@ -41,7 +41,7 @@ def stream_daily_revenue(
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
         wh = Warehouse(changed.sparkSession, warehouse_root, {"daily_revenue": DAILY})
-        if batch_id <= wh.last_batch():
+        if batch_id <= wh.last_batch("daily_revenue"):
             return
         changed = changed.checkpoint(eager=True)
         current = wh.read("daily_revenue")

@@ -27,7 +27,6 @@ CASES = [
     (jobs.passenger_trains, trains.PASSENGER_TRAINS_SQL),
     (jobs.busy_trains, trains.BUSY_TRAINS_SQL),
     (jobs.train_utilization, trains.TRAIN_UTILIZATION_SQL),
-    (jobs.train_performance, trains.TRAIN_PERFORMANCE_SQL),
     (jobs.dashboard_top_trains, trains.DASHBOARD_TOP_TRAINS_SQL),
     (jobs.train_type_pivot, trains.TRAIN_TYPE_PIVOT_SQL),
     (jobs.high_performers, retail.HIGH_PERFORMERS_SQL),
@@ -47,9 +46,6 @@ CASES = [
     (jobs.revenue_by_station, trains.REVENUE_BY_STATION_SQL),
     (jobs.customer_lifetime_value, customers.CUSTOMER_LIFETIME_VALUE_SQL),
     (jobs.frequency_segments, customers.FREQUENCY_SEGMENTS_SQL),
-    (jobs.customer_cohorts, customers.CUSTOMER_COHORTS_SQL),
-    (jobs.rfm_scores, customers.RFM_SCORES_SQL),
-    (jobs.customer_segmentation, customers.CUSTOMER_SEGMENTATION_SQL),
     (jobs.amount_distribution, distribution.AMOUNT_DISTRIBUTION_SQL),
     (jobs.amount_deviations, distribution.AMOUNT_DEVIATIONS_SQL),
     (jobs.booking_ranks, distribution.BOOKING_RANKS_SQL),

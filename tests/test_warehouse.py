@@ -33,6 +33,6 @@ def test_upserts_deletes_and_compaction(spark):
 def test_commit_is_all_or_nothing_for_readers(spark):
     root = tempfile.mkdtemp(prefix="warehouse-test-")
     wh = Warehouse(spark, root, {"t": SCHEMA}, keys={"t": "k"})
-    assert wh.read("t").count() == 0 and wh.last_batch() == -1
+    assert wh.read("t").count() == 0 and wh.last_batch("t") == -1
     wh.commit(replace={"t": spark.createDataFrame([(1, "a")], SCHEMA)}, batch_id=5, notes={"t": {"applied_seq": 7}})
-    assert wh.last_batch() == 5 and wh.notes("t") == [{"applied_seq": 7}]
+    assert wh.last_batch("t") == 5 and wh.last_batch("other") == -1 and wh.notes("t") == [{"applied_seq": 7}]
