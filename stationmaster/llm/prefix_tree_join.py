@@ -12,7 +12,7 @@ at least `percent` % of the union.  The join is exact up to 64-bit hashes of n-g
 3. Each block's sets are stored in a prefix tree, frequent n-grams first.  One walk serves all sets of the
    block: the overlap with the path is counted once for everything below it, and a set leaves the walk
    where even all n-grams that remain on both sides could not make it similar enough, or where it is
-   already connected with everything below.  Blocks over `slice_size` are compared slice by slice.
+   already connected with everything below.  Blocks of more than `slice_grams` n-grams are compared slice by slice.
 """
 
 from __future__ import annotations
@@ -165,7 +165,7 @@ def tree_join(sets: list[np.ndarray], percent: int = 80) -> np.ndarray:
     return label
 
 
-def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, slice_size: int = 500) -> DataFrame:
+def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80, slice_grams: int = 200_000) -> DataFrame:
     """`key`, `n_shingles` and `component_id`, the least key reachable by links, for every row.
 
     NULL, empty and blank texts have no n-gram and link with nothing.  Keys must be unique.  Every link
@@ -222,7 +222,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     blocks = components(links.where("to is not null"), "id", "to").checkpoint()
     inside = bloom.picker(blocks.select(F.xxhash64("node")))
 
-    slices = blocks.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(slice_size)).cast("int").alias("slices"))
+    blocks = blocks.join(members.select(F.col("id").alias("node"), "n"), "node")
+    slices = blocks.groupBy("component").agg(F.ceil(F.sum("n") / F.lit(slice_grams)).cast("int").alias("slices"))
     placed = blocks.join(slices, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int"))
     # Two slices meet in one group, whose name is the smaller and the larger of them; a single slice stays alone.
     others = F.filter(F.sequence(F.lit(0), F.col("slices") - 1), lambda i: (i != F.col("own")) | (F.col("slices") == 1))

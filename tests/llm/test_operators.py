@@ -98,8 +98,8 @@ def test_similar_texts(docs, nothing):
         w = WORD.findall((t or "").translate(TO_LOWER))
         sets[i] = {tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
     expected = groups(list(sets), lambda a, b: sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
-    for slice_size in (500, 2):
-        got = prefix_tree_join.similar_texts(docs, slice_size=slice_size).collect()
+    for slice_grams in (200_000, 100):
+        got = prefix_tree_join.similar_texts(docs, slice_grams=slice_grams).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), expected[i]) for i, s in sets.items()}
     assert prefix_tree_join.similar_texts(nothing).count() == 0
 
