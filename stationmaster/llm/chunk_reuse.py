@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 #: Bytes that the rolling hash spans, the mean and the least chunk size, and how much a worker remembers.
 WINDOW, MEAN_CHUNK, LEAST_CHUNK = 16, 1024, 256
-CHUNKS_KEPT, WORDS_KEPT, LONGEST_KEPT = 20_000, 800_000, 64
+CHUNKS_KEPT, WORDS_KEPT, LONGEST_KEPT = 8_000, 200_000, 64
 _BLANKS = b"\t\n\x0b\x0c\r "
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
 
