@@ -19,7 +19,9 @@ from stationmaster.plans import bookings as bk
 from stationmaster.plans import customers as cu
 from stationmaster.plans import distribution as ds
 from stationmaster.plans import passengers as ps
+from stationmaster.plans import planning as pn
 from stationmaster.plans import quality as ql
+from stationmaster.plans import repairs as rp
 from stationmaster.plans import retail as rt
 from stationmaster.plans import revenue as rv
 from stationmaster.plans import trains as tr
@@ -392,6 +394,21 @@ def daily_unique_passengers_approx(spark: SparkSession, root: str) -> DataFrame:
     return ds.daily_unique_passengers_approx(_b(spark, root))
 
 
+# --- planning ------------------------------------------------------------------
+
+
+def booking_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    return pn.booking_lead_times(*_bpt(spark, root))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return pn.cohort_retention(*_bp(spark, root))
+
+
+def booking_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return pn.booking_forecast(_b(spark, root), dt.date(2025, 6, 1), days=30)
+
+
 # --- route network -----------------------------------------------------------
 
 
@@ -454,6 +471,20 @@ def apply_passenger_changes(spark: SparkSession, root: str) -> DataFrame:
     return passenger_change_run(spark, root).read("passengers")
 
 
+# --- repairs -------------------------------------------------------------------
+
+
+def restore_bookings(spark: SparkSession, root: str) -> DataFrame:
+    """Bookings as they were when the audit log's 90 days of retention begin."""
+    b, audit = read_tables(spark, root, "bookings", "audit_log")
+    return rp.restore_bookings(Warehouse(spark, fresh_dir(spark, "restore")), b, audit, AS_OF - dt.timedelta(days=90))
+
+
+def merge_duplicate_passengers(spark: SparkSession, root: str) -> DataFrame:
+    b, p = _bp(spark, root)
+    return rp.merge_duplicate_passengers(Warehouse(spark, fresh_dir(spark, "merge")), p, b)
+
+
 # --- table upkeep --------------------------------------------------------------
 
 
@@ -506,5 +537,7 @@ def propagate_key_changes(spark: SparkSession, root: str) -> DataFrame:
     """Passengers after renaming ids along the booking feed's accepted passenger changes."""
     b, feed, p = read_tables(spark, root, "bookings", "booking_changes", "passengers")
     result = apply_changes(b, feed, wr.booking_spec())
-    renamed, _conflicts = wr.propagate_key_changes(p, "passenger_id", wr.key_renames(result.accepted))
+    renamed, conflicts = wr.propagate_key_changes(p, "passenger_id", wr.key_renames(result.accepted))
+    for r in conflicts.groupBy("reason").count().collect():  # a row for each of three reasons
+        log.warning("%s renames not applied: %s", r["count"], r["reason"])
     return renamed

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import unicodedata
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from stationmaster.functions.expressions import (
     first_chars,
     text_equals,
 )
+from stationmaster.operators.relational import split_join
 from stationmaster.plans.duck import ci, int_ratio
 
 PASSENGER_COLUMNS = [
@@ -164,11 +166,17 @@ FROM passengers
 
 
 def _text_match(c: str, text: str):
-    if "%" in text or "_" in text:
-        # Wildcards keep their LIKE meaning; collated LIKE is unavailable, so
-        # this branch ignores case only.
-        return F.col(c).ilike(f"%{text}%")
-    return ci_ai(c).contains(text)
+    """Whether `c` contains `text` ignoring case and accents; % and _ in `text` are wildcards.
+
+    LIKE takes no collation.  So each letter of the text replaces whatever equals it under the
+    collation, on both sides, and the results are compared as they are.
+    """
+    text = unicodedata.normalize("NFC", text)
+    name, pattern = F.col(c), F.lit(text.replace("\\", "\\\\"))
+    for letter in sorted({x for x in text if x.isalpha()}):
+        name, pattern = (F.replace(ci_ai(x), F.lit(letter), F.lit(letter)) for x in (name, pattern))
+    name, pattern = (F.collate(x, "UTF8_BINARY") for x in (name, pattern))
+    return F.like(name, F.concat(F.lit("%"), pattern, F.lit("%")))
 
 
 def search_passengers(b: DataFrame, p: DataFrame, t: DataFrame, criteria: str | dict) -> DataFrame:
@@ -198,7 +206,7 @@ def search_passengers(b: DataFrame, p: DataFrame, t: DataFrame, criteria: str |
         pt = pp.join(tt, "train_id", "left")
     pt = pt.select(*PASSENGER_COLUMNS, "train_name")
     bb = b.select("passenger_id", "total_amount", "booking_date")
-    matched = pt.join(bb, "passenger_id")
+    matched = split_join(bb, pt, "passenger_id")
     without = pt.join(bb.select("passenger_id").distinct(), "passenger_id", "left_anti").select(
         *pt.columns,
         F.lit(None).cast(T.DecimalType(10, 2)).alias("total_amount"),

@@ -257,30 +257,26 @@ def key_renames(accepted_changes: DataFrame, column: str = "passenger_id") -> Da
 def propagate_key_changes(parents: DataFrame, key: str, renames: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rename parent ids along (old_id, new_id) pairs instead of adding placeholders.
 
-    A pair is applied when it is the only pair naming its old id, its new id
-    is named by no other pair, no other pair uses either id in the other
-    role, the old id exists and the new id does not.  Other pairs are
-    conflicts and change nothing.  Returns (renamed parents, conflicts with a reason).
+    A pair can apply if its old id exists and its new id does not.  Of these the earliest by seq applies and
+    rules out all others with either of its ids, then the earliest of the rest, and so on; pairs that are
+    the earliest for both of their ids are settled together.  Returns (renamed parents, conflicts with a reason).
     """
-    pairs = renames.select("seq", "old_id", "new_id").dropDuplicates(["old_id", "new_id"])
-    uses = pairs.select(F.col("old_id").alias("id"), F.lit("old").alias("role")).unionByName(
-        pairs.select(F.col("new_id").alias("id"), F.lit("new").alias("role"))
-    )
-    busy = uses.groupBy("id").agg(F.count(F.lit(1)).alias("_uses")).where("_uses > 1")
-    keys = parents.select(F.col(key).alias("id"))
-    checked = (
-        pairs.join(busy.select(F.col("id").alias("old_id"), F.lit(True).alias("_old_busy")), "old_id", "left")
-        .join(busy.select(F.col("id").alias("new_id"), F.lit(True).alias("_new_busy")), "new_id", "left")
-        .join(keys.select(F.col("id").alias("old_id"), F.lit(True).alias("_old_exists")), "old_id", "left")
-        .join(keys.select(F.col("id").alias("new_id"), F.lit(True).alias("_new_exists")), "new_id", "left")
-    )
-    reason = (
-        F.when(F.col("_old_busy") | F.col("_new_busy"), F.lit("ambiguous rename"))
-        .when(F.col("_old_exists").isNull(), F.lit("old id missing"))
-        .when(F.col("_new_exists"), F.lit("new id exists"))
-    )
-    checked = checked.withColumn("reason", reason)
-    good = checked.where(F.col("reason").isNull()).select(F.col("old_id").alias(key), "new_id")
-    renamed = parents.join(good, key, "left").withColumn(key, F.coalesce("new_id", key)).select(*parents.columns)
-    conflicts = checked.where(F.col("reason").isNotNull()).select("seq", "old_id", "new_id", "reason")
-    return renamed, conflicts
+    keys = parents.select(F.col(key).alias("id"), F.lit(True).alias("found"))
+    pairs = renames.groupBy("old_id", "new_id").agg(F.min("seq").alias("seq"))
+    for side in ("old", "new"):
+        pairs = pairs.join(keys.select(F.col("id").alias(f"{side}_id"), F.col("found").alias(f"_{side}")), f"{side}_id", "left")
+    reason = F.when(F.col("_old").isNull(), "old id missing").when(F.col("_new"), "new id exists")
+    pairs = pairs.select("seq", "old_id", "new_id", reason.alias("reason")).checkpoint()
+    left = pairs.where("reason is null").drop("reason")
+    applied = left.where(F.lit(False))
+    while not left.isEmpty():
+        first = left
+        for side in ("old_id", "new_id"):
+            first = first.join(left.groupBy(side).agg(F.min("seq").alias(f"_{side}")), side)
+        first = first.where("seq = _old_id and seq = _new_id").select("seq", "old_id", "new_id").checkpoint()
+        applied = applied.unionByName(first)
+        left = left.join(first.select("old_id"), "old_id", "left_anti").join(first.select("new_id"), "new_id", "left_anti").checkpoint()
+    good = applied.select(F.col("old_id").alias(key), F.col("new_id").alias("_renamed"))
+    renamed = parents.join(good, key, "left").withColumn(key, F.coalesce("_renamed", key)).select(*parents.columns)
+    conflicts = pairs.join(applied.select("seq"), "seq", "left_anti")
+    return renamed, conflicts.withColumn("reason", F.coalesce("reason", F.lit("id taken by an earlier rename")))

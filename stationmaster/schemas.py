@@ -141,6 +141,8 @@ def with_reason(schema: T.StructType) -> T.StructType:
 # Audit rows written for booking changes, with the change's seq.
 BOOKING_AUDIT = T.StructType([T.StructField("seq", T.LongType())] + list(AUDIT_LOG.fields))
 
+MERGED_PASSENGERS = T.StructType([T.StructField("old_id", T.StringType()), T.StructField("surviving_id", T.StringType())])
+
 WRITE_TABLES: dict[str, T.StructType] = {
     **TABLES,
     "trains_rejects": with_reason(TRAINS),
@@ -149,4 +151,5 @@ WRITE_TABLES: dict[str, T.StructType] = {
     "booking_change_rejects": with_reason(BOOKING_CHANGES),
     "passenger_change_rejects": with_reason(PASSENGER_CHANGES),
     "booking_audit": BOOKING_AUDIT,
+    "merged_passengers": MERGED_PASSENGERS,
 }

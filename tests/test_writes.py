@@ -99,20 +99,22 @@ def test_ingest_outcomes_add_up(spark, feed_root):
     assert out[("bookings", "accepted")] > 0
 
 
-def test_key_renames_apply_only_unambiguous_pairs(spark):
+def test_earliest_possible_key_renames_apply(spark):
     # Made-up ids and rename pairs for the test.
     parents = spark.createDataFrame(
         [("AAAAA", "x"), ("BBBBB", "y"), ("CCCCC", "z"), ("EEEEE", "w")], "passenger_id string, name string"
     )
     renames = spark.createDataFrame(
-        [(1, "AAAAA", "NEW01"), (2, "BBBBB", "CCCCC"), (3, "EEEEE", "NEW02"), (4, "EEEEE", "NEW03"), (5, "ZZZZZ", "NEW04")],
+        [(1, "AAAAA", "NEW01"), (2, "BBBBB", "CCCCC"), (3, "EEEEE", "NEW02"), (4, "EEEEE", "NEW03"), (5, "ZZZZZ", "NEW04"),
+         (6, "BBBBB", "NEW02"), (7, "BBBBB", "NEW03")],
         "seq long, old_id string, new_id string",
     )
     renamed, conflicts = writes.propagate_key_changes(parents, "passenger_id", renames)
     got = {r.name: r.passenger_id for r in renamed.collect()}
-    assert got == {"x": "NEW01", "y": "BBBBB", "z": "CCCCC", "w": "EEEEE"}
+    assert got == {"x": "NEW01", "y": "NEW03", "z": "CCCCC", "w": "NEW02"}
+    taken = "id taken by an earlier rename"
     reasons = {r.seq: r.reason for r in conflicts.collect()}
-    assert reasons == {2: "new id exists", 3: "ambiguous rename", 4: "ambiguous rename", 5: "old id missing"}
+    assert reasons == {2: "new id exists", 4: taken, 5: "old id missing", 6: taken}
 
 
 def test_propagate_key_changes_keeps_row_count(spark, data_root):
