@@ -7,13 +7,14 @@ table.  A commit that writes several tables appends a single log file, so
 readers see all of its tables or none; a job that dies before that append
 leaves only unreferenced folders, and rerunning it is safe.
 
-Three write modes:
+Write modes:
 
 - 'replace' starts a table afresh from one folder;
 - 'append' adds rows to a table without a key (audit trail, quarantine);
 - 'upsert' adds, for a keyed table, the newest image of each changed key
   (with a `_deleted` flag for removed keys).  A change batch therefore writes
-  only the rows it changed, never the whole table.
+  only the rows it changed, never the whole table;
+- 'compact' puts one folder in the place of the commits that it names.
 
 Reading a keyed table takes its latest 'replace' folder and overlays, per
 key, the image from the newest upsert after it: one aggregate over the
@@ -22,8 +23,15 @@ key, the image from the newest upsert after it: one aggregate over the
 has gathered `compact_after` upsert folders, so reads stay cheap and the
 full rewrite is paid once per that many batches.
 
-Each log row: commit id, commit time, stream batch id (or -1), table, mode,
-path and a free-form JSON note.
+Several writers may share a warehouse.  Commits are ordered by a version, one
+above the highest that the writer finds when it publishes, never by a clock.
+A compaction hides only the commits it has read: what others commit meanwhile
+stays on top of it, and if they replace or compact the table first, it counts
+for nothing.  Two commits published at the same instant may get the same version;
+their ids then decide which image of a key that both changed is the newer one.
+
+Each log row: version, commit id, commit time, stream batch id (or -1), table,
+mode, path, a free-form JSON note and the commits that a compaction stands for.
 """
 
 from __future__ import annotations
@@ -41,6 +49,7 @@ from stationmaster import schemas
 
 LOG_SCHEMA = T.StructType(
     [
+        T.StructField("version", T.LongType()),
         T.StructField("commit", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("batch_id", T.LongType()),
@@ -48,6 +57,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("mode", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("note", T.StringType()),
+        T.StructField("folded", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -86,7 +96,7 @@ class Warehouse:
                 if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
                     raise
                 rows = []
-            self._log_cache = sorted(rows, key=lambda r: (r.committed_at, r.commit))
+            self._log_cache = sorted(rows, key=lambda r: (r.version, r.commit))
         return self._log_cache
 
     def last_batch(self, table: str) -> int:
@@ -100,20 +110,26 @@ class Warehouse:
         """Notes of a table's commits, oldest first."""
         return [json.loads(r.note) for r in self.log() if r.table == table and r.note]
 
-    def _entries(self, table: str) -> tuple[list[str], list[str]]:
-        """(base folders, upsert folders oldest first) of the current version."""
-        base: list[str] = []
-        upserts: list[str] = []
+    def _live(self, table: str) -> list:
+        """Log rows whose folders make up the current version of a table, oldest first."""
+        live: list = []
         for r in self.log():
             if r.table != table:
                 continue
             if r.mode == "replace":
-                base, upserts = [r.path], []
-            elif r.mode == "append":
-                base.append(r.path)
+                live = [r]
+            elif r.mode == "compact":
+                folded = set(r.folded)
+                if folded <= {x.commit for x in live}:
+                    live = [r] + [x for x in live if x.commit not in folded]
             else:
-                upserts.append(r.path)
-        return base, upserts
+                live.append(r)
+        return live
+
+    def _entries(self, table: str) -> tuple[list[str], list[str]]:
+        """(base folders, upsert folders oldest first) of the current version."""
+        live = self._live(table)
+        return [r.path for r in live if r.mode != "upsert"], [r.path for r in live if r.mode == "upsert"]
 
     def exists(self, table: str) -> bool:
         base, upserts = self._entries(table)
@@ -175,7 +191,7 @@ class Warehouse:
                     cols.append(F.coalesce(flag, F.lit(False)).alias(DELETED))
                 writes.append((df.select(*cols), path))
                 note = json.dumps(notes[table]) if notes and table in notes else None
-                entries.append((commit, batch_id, table, mode, path, note))
+                entries.append((commit, batch_id, table, mode, path, note, None))
         # The tables of one commit are independent jobs; Spark runs them side by side.
         with ThreadPoolExecutor(max_workers=max(1, len(writes))) as pool:
             for f in [pool.submit(lambda w: w[0].write.parquet(w[1]), w) for w in writes]:
@@ -189,18 +205,25 @@ class Warehouse:
     def _publish(self, entries: list[tuple]) -> None:
         if not entries:
             return
+        self._log_cache = None  # others may have committed since
+        version = max((r.version for r in self.log()), default=0) + 1
         rows = self.spark.createDataFrame(
-            entries, "commit string, batch_id long, table string, mode string, path string, note string"
+            entries, "commit string, batch_id long, table string, mode string, path string, note string, folded array<string>"
         )
-        rows.select(
-            "commit", F.current_timestamp().alias("committed_at"), "batch_id", "table", "mode", "path", "note"
+        rows.withColumns({"version": F.lit(version).cast("long"), "committed_at": F.current_timestamp()}).select(
+            LOG_SCHEMA.fieldNames()
         ).coalesce(1).write.mode("append").parquet(self.log_path)
         self._log_cache = None
 
     def compact(self, table: str) -> None:
-        """Fold a table's upserts into a new base folder (rows unchanged)."""
-        notes = self.notes(table)
-        self.commit(replace={table: self.read(table)}, notes={table: notes[-1]} if notes else None)
+        """Fold the commits of a table into one new base folder (rows unchanged)."""
+        folded = [r.commit for r in self._live(table)]
+        if not folded:
+            return
+        commit = uuid.uuid4().hex
+        path = f"{self.root}/{table}/{commit}"
+        self.read(table).write.parquet(path)
+        self._publish([(commit, -1, table, "compact", path, None, folded)])
 
     def adopt(self, tables: Mapping[str, str]) -> str:
         """Start tables from existing Parquet paths without copying them.
@@ -208,5 +231,5 @@ class Warehouse:
         The paths are only ever read; later commits write new folders.
         """
         commit = uuid.uuid4().hex
-        self._publish([(commit, -1, t, "replace", p, None) for t, p in tables.items()])
+        self._publish([(commit, -1, t, "replace", p, None, None) for t, p in tables.items()])
         return commit

@@ -36,3 +36,41 @@ def test_commit_is_all_or_nothing_for_readers(spark):
     assert wh.read("t").count() == 0 and wh.last_batch("t") == -1
     wh.commit(replace={"t": spark.createDataFrame([(1, "a")], SCHEMA)}, batch_id=5, notes={"t": {"applied_seq": 7}})
     assert wh.last_batch("t") == 5 and wh.last_batch("other") == -1 and wh.notes("t") == [{"applied_seq": 7}]
+
+
+def test_compaction_keeps_what_others_commit_meanwhile(spark):
+    # Made-up rows for the test.  A writer that has read the log does not see later commits until it publishes.
+    root = tempfile.mkdtemp(prefix="warehouse-test-")
+    one, other = (Warehouse(spark, root, {"t": SCHEMA}, keys={"t": "k"}) for _ in range(2))
+    one.commit(replace={"t": spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA)})
+    one.commit(upsert={"t": spark.createDataFrame([(1, "A")], SCHEMA)}, notes={"t": {"applied_seq": 3}})
+    one.log()
+    other.commit(upsert={"t": spark.createDataFrame([(2, "B"), (3, "c")], SCHEMA)}, notes={"t": {"applied_seq": 4}})
+    one.compact("t")
+    assert [len(x) for x in one._entries("t")] == [1, 1]
+    assert _rows(one.read("t")) == [(1, "A"), (2, "B"), (3, "c")]
+    assert one.notes("t")[-1] == {"applied_seq": 4}
+    assert sorted(r.version for r in one.log()) == [1, 2, 3, 4]
+
+
+def test_compaction_of_a_replaced_table_counts_for_nothing(spark):
+    root = tempfile.mkdtemp(prefix="warehouse-test-")
+    one, other = (Warehouse(spark, root, {"t": SCHEMA}, keys={"t": "k"}) for _ in range(2))
+    one.compact("t")
+    assert not one.exists("t")
+    one.commit(replace={"t": spark.createDataFrame([(1, "a")], SCHEMA)})
+    one.log()
+    other.commit(replace={"t": spark.createDataFrame([(7, "new")], SCHEMA)})
+    one.compact("t")
+    assert _rows(one.read("t")) == [(7, "new")]
+
+
+def test_order_of_commits_does_not_rest_on_the_clock(spark, monkeypatch):
+    # A clock that stands still: only versions can tell the commits apart.
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(F, "current_timestamp", lambda: F.lit("2025-01-01").cast("timestamp"))
+    root = tempfile.mkdtemp(prefix="warehouse-test-")
+    for value in "abcdef":
+        Warehouse(spark, root, {"t": SCHEMA}, keys={"t": "k"}).commit(upsert={"t": spark.createDataFrame([(1, value)], SCHEMA)})
+    assert _rows(Warehouse(spark, root, {"t": SCHEMA}, keys={"t": "k"}).read("t")) == [(1, "f")]
