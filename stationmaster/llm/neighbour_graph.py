@@ -4,8 +4,10 @@ Each vector keeps a short list of its nearest others.  Lists start from vectors
 planes, and then get better in rounds: two neighbours of one vector are compared with each other, and
 each keeps the nearest it has met.  Pairs at the threshold or above are links.
 
-A list can be full of links, as in a large group of near copies.  So in the end whoever is connected by
-links is compared in full, block by block, which lists every link inside a group of any size.  After each
+A list can be full of links, as in a large group of near copies, and would hide those to another group.  So
+lists only lead the search: wherever vectors meet, each is tied to the least one that it reaches by links
+there, and the ties make the groups.  In the end each group is compared in full, block by block, which
+lists every link inside a group of any size.  After each
 round a sample of vectors is compared with all others; as long as less than `recall` of their links lie
 inside the groups, further planes and a further round follow.
 """
@@ -45,16 +47,35 @@ def _by_group(df: DataFrame, work: Callable[[list, list, list], pd.DataFrame], s
     return df.select("group", "id", "side", "v").repartition("group").sortWithinPartitions("group", "id").mapInPandas(run, schema)
 
 
-def _nearest(ids: tuple, _: tuple, vectors: tuple, keep: int) -> pd.DataFrame:
-    """For each vector of a group its `keep` nearest others in the group."""
+def _reached(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric link matrix the first row that it reaches."""
+    first = np.arange(len(near))
+    a, b = np.nonzero(near)
+    while len(a):
+        before = first.copy()
+        np.minimum.at(first, a, before[b])
+        first = first[first]
+        if (first == before).all():
+            break
+    return first
+
+
+def _nearest(ids: tuple, _: tuple, vectors: tuple, keep: int, threshold: float) -> pd.DataFrame:
+    """For each vector of a group its `keep` nearest others in the group, and its tie if it has links there."""
     own, k = np.array(ids), min(keep, len(ids) - 1)
     if k < 1:
-        return pd.DataFrame({"id": own[:0], "other": own[:0], "cosine": np.zeros(0)})
+        return pd.DataFrame({"id": own[:0], "other": own[:0], "cosine": np.zeros(0), "tie": np.zeros(0, dtype=bool)})
     x = _unit(vectors)
     cosine = x @ x.T
     np.fill_diagonal(cosine, -2)
     best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-    return pd.DataFrame({"id": np.repeat(own, k), "other": own[best].ravel(), "cosine": np.take_along_axis(cosine, best, axis=1).ravel()})
+    first = _reached(cosine >= threshold)
+    tied = np.flatnonzero(first != np.arange(len(own)))
+    return pd.DataFrame({
+        "id": np.concatenate([np.repeat(own, k), own[tied]]), "other": np.concatenate([own[best].ravel(), own[first[tied]]]),
+        "cosine": np.concatenate([np.take_along_axis(cosine, best, axis=1).ravel(), cosine[tied, first[tied]]]),
+        "tie": np.arange(len(own) * k + len(tied)) >= len(own) * k,
+    })
 
 
 def _sides(v: Column, dims: int, planes: int, seed: int) -> Column:
@@ -129,20 +150,21 @@ def near_vectors(
 def _links(same: DataFrame, dims: int, cosine: float, neighbours: int, tables: int, recall: float, max_rounds: int) -> DataFrame:
     """`id`, `component` and weighted `links` of the vectors of one length that have a link."""
     kind = same.schema["id"].dataType.simpleString()
-    triples = f"id {kind}, other {kind}, cosine double"
-    nearest = lambda ids, sides, vectors: _nearest(ids, sides, vectors, neighbours)
+    pairs = f"id {kind}, other {kind}, cosine double, tie boolean"
+    nearest = lambda ids, sides, vectors: _nearest(ids, sides, vectors, neighbours, cosine)
     planes = min(40, max(1, round(np.log2(max(2, same.count()) / 64))))
     vectors = same.select("id", "v")
     sample = same.select("id", "v").orderBy(F.xxhash64("id")).limit(AUDITED).collect()
     lists: DataFrame | None = None
     for turn in range(max_rounds):
-        met = [_by_group(_same_side(vectors, dims, planes, 1 + turn * tables + t), nearest, triples) for t in range(tables)]
+        met = [_by_group(_same_side(vectors, dims, planes, 1 + turn * tables + t), nearest, pairs) for t in range(tables)]
         lists = _best([*met, *([lists] if lists is not None else [])], neighbours).checkpoint()
         # Everyone and its neighbours form a group: neighbours of neighbours meet there.
-        around = lists.select(F.col("id").alias("group"), F.col("other").alias("id")).unionAll(lists.select(F.col("id").alias("group"), "id").distinct())
+        near = lists.where("not tie")
+        around = near.select(F.col("id").alias("group"), F.col("other").alias("id")).unionAll(near.select(F.col("id").alias("group"), "id").distinct())
         around = around.join(vectors, "id").withColumn("side", F.lit(0))
-        lists = _best([lists, _by_group(around, nearest, triples)], neighbours).checkpoint()
-        groups = components(lists.where(F.col("cosine") >= cosine), "id", "other").checkpoint()
+        lists = _best([lists, _by_group(around, nearest, pairs)], neighbours).checkpoint()
+        groups = components(lists.where("tie"), "id", "other").checkpoint()
         if not sample or _audit(vectors, groups, sample, cosine, kind) >= recall:
             break
 
@@ -158,12 +180,15 @@ def _links(same: DataFrame, dims: int, cosine: float, neighbours: int, tables: i
 
 
 def _best(found: list[DataFrame], keep: int) -> DataFrame:
-    """The `keep` nearest others of each vector in all of `found`."""
+    """The `keep` nearest others of each vector in all of `found`, and all its ties."""
     rows = found[0]
     for more in found[1:]:
         rows = rows.unionAll(more)
-    near = F.slice(F.sort_array(F.collect_set(F.struct("cosine", "other")), asc=False), 1, keep)
-    return rows.groupBy("id", "other").agg(F.max("cosine").alias("cosine")).groupBy("id").agg(near.alias("n")).select("id", F.explode("n").alias("n")).select("id", "n.other", "n.cosine")
+    pair = F.struct("cosine", "other", "tie")
+    near = F.slice(F.sort_array(F.collect_list(F.when(~F.col("tie"), pair)), asc=False), 1, keep)
+    each = rows.groupBy("id", "other", "tie").agg(F.max("cosine").alias("cosine")).groupBy("id")
+    both = each.agg(F.concat(near, F.collect_list(F.when(F.col("tie"), pair))).alias("n"))
+    return both.select("id", F.explode("n").alias("n")).select("id", "n.other", "n.cosine", "n.tie")
 
 
 def _audit(vectors: DataFrame, groups: DataFrame, sample: list, cosine: float, kind: str) -> float:

@@ -162,3 +162,14 @@ def test_near_vectors(spark, monkeypatch):
     assert all(got[i] == (int(near[i].sum()) - 1, expected[i]) for i in range(n))
     assert [got[n + i] for i in range(8)] == [(0, n + i) for i in range(6)] + [(1, n + 6), (1, n + 6)]
     assert neighbour_graph.near_vectors(table.limit(0)).count() == 0
+
+
+def test_near_vectors_link_groups_with_full_lists(spark):
+    # Two made-up clusters, each larger than a list of neighbours: 0.99 and more inside, about 0.96 across.
+    rng = np.random.default_rng(3)
+    centres = np.zeros((2, 32))
+    centres[:, 0], centres[1, 1] = 1, 0.29
+    x = np.repeat(centres, 20, axis=0) + rng.standard_normal((40, 32)) * 0.005
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbour_graph.near_vectors(table).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(39, 0)}
