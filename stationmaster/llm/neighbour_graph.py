@@ -7,9 +7,13 @@ each keeps the nearest it has met.  Pairs at the threshold or above are links.
 A list can be full of links, as in a large group of near copies, and would hide those to another group.  So
 lists only lead the search: wherever vectors meet, each is tied to the least one that it reaches by links
 there, and the ties make the groups.  In the end each group is compared in full, block by block, which
-lists every link inside a group of any size.  After each
-round a sample of vectors is compared with all others; as long as less than `recall` of their links lie
-inside the groups, further planes and a further round follow.
+lists every link inside a group of any size.
+
+There are as many sets of planes as an isolated pair at the threshold needs to meet.  Before the search, a
+sample of vectors is compared with all others until it holds enough with few links, the hardest to find.
+Rounds with further planes follow until the groups hold `recall` of the links of a sampled vector on average,
+of those with few links and of those with many alike.  Where links are too rare for a full sample, they also go
+on until a round finds hardly any new ones.  A search that ends below that fails.
 """
 
 from __future__ import annotations
@@ -25,8 +29,10 @@ from pyspark.sql import functions as F
 from stationmaster.llm.components import components
 from stationmaster.session import ensure_checkpoint_dir
 
-#: Vectors compared at once, and vectors of the sample that checks the recall.
-BLOCK, AUDITED = 512, 256
+#: Vectors compared at once.
+BLOCK = 512
+#: Vectors with few links that the sample should hold, vectors added to it at once, and how often at most.
+AUDITED, SAMPLED, SAMPLES = 256, 2048, 32
 
 
 def _unit(rows: pd.Series | list) -> np.ndarray:
@@ -152,10 +158,13 @@ def _links(same: DataFrame, dims: int, cosine: float, neighbours: int, tables: i
     kind = same.schema["id"].dataType.simpleString()
     pairs = f"id {kind}, other {kind}, cosine double, tie boolean"
     nearest = lambda ids, sides, vectors: _nearest(ids, sides, vectors, neighbours, cosine)
-    planes = min(40, max(1, round(np.log2(max(2, same.count()) / 64))))
+    n = same.count()
+    planes = min(40, max(1, round(np.log2(max(2, n) / 64))))
+    tables = max(tables, _tables_for(planes, cosine, recall))
     vectors = same.select("id", "v")
-    sample = same.select("id", "v").orderBy(F.xxhash64("id")).limit(AUDITED).collect()
+    known, enough = _sampled_links(vectors, n, cosine, neighbours, kind)
     lists: DataFrame | None = None
+    joined = 0
     for turn in range(max_rounds):
         met = [_by_group(_same_side(vectors, dims, planes, 1 + turn * tables + t), nearest, pairs) for t in range(tables)]
         lists = _best([*met, *([lists] if lists is not None else [])], neighbours).checkpoint()
@@ -165,8 +174,12 @@ def _links(same: DataFrame, dims: int, cosine: float, neighbours: int, tables: i
         around = around.join(vectors, "id").withColumn("side", F.lit(0))
         lists = _best([lists, _by_group(around, nearest, pairs)], neighbours).checkpoint()
         groups = components(lists.where("tie"), "id", "other").checkpoint()
-        if not sample or _audit(vectors, groups, sample, cosine, kind) >= recall:
+        before, joined = joined, groups.where("node != component").count()
+        found = _recall(known, groups, neighbours)
+        if found >= recall and (enough or joined - before <= (1 - recall) * joined):
             break
+    else:
+        raise RuntimeError(f"near vectors: {found:.4f} of the sampled links found after {max_rounds} rounds, {joined - before} of {joined} joins in the last; {recall} is asked for")
 
     slices = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(4 * BLOCK)).cast("int").alias("slices"))
     placed = groups.join(slices, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("slices")).cast("int"))
@@ -191,18 +204,50 @@ def _best(found: list[DataFrame], keep: int) -> DataFrame:
     return both.select("id", F.explode("n").alias("n")).select("id", "n.other", "n.cosine", "n.tie")
 
 
-def _audit(vectors: DataFrame, groups: DataFrame, sample: list, cosine: float, kind: str) -> float:
-    """Share of the links between the sampled vectors and all others that lie inside a group."""
+def _tables_for(planes: int, cosine: float, recall: float) -> int:
+    """Sets of `planes` random planes after which a pair at `cosine` has been on one side of all with probability `recall`."""
+    together = (1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi) ** planes
+    return 1 if together >= 1 else int(np.ceil(np.log(max(1 - recall, 1e-3)) / np.log1p(-together)))
+
+
+def _sampled_links(vectors: DataFrame, n: int, cosine: float, few: int, kind: str) -> tuple[DataFrame, bool]:
+    """Links `a`, `b` of sampled vectors `a`, and whether enough of these have at most `few` links or all are sampled.
+
+    Of a vector with more links only some are listed, but more than `few`.
+    """
+    parts = max(1, -(-n // SAMPLED))
+    links: DataFrame | None = None
+    for part in range(min(parts, SAMPLES)):
+        sample = vectors.where(F.pmod(F.xxhash64("id", F.lit(-1)), F.lit(parts)) == part).collect()
+        if sample:
+            more = _links_of(vectors, sample, cosine, few + 1, kind).checkpoint()
+            links = more if links is None else links.unionAll(more)
+            if links.groupBy("a").count().where(F.col("count") <= few).count() >= AUDITED:
+                return links, True
+    return links, parts <= SAMPLES
+
+
+def _links_of(vectors: DataFrame, sample: list, cosine: float, most: int, kind: str) -> DataFrame:
+    """Links `a`, `b` between the sample and all vectors, from each task at most `most` for each sampled one."""
     ids, x = np.array([r["id"] for r in sample]), _unit([r["v"] for r in sample])
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            if len(b):
-                at, q = np.nonzero(_unit(b["v"]) @ x.T >= cosine)
-                yield pd.DataFrame({"a": ids[q], "b": b["id"].to_numpy()[at]})
+        listed = np.zeros(len(ids), dtype=np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), 4 * BLOCK):
+                b = batch.iloc[start : start + 4 * BLOCK]
+                others = b["id"].to_numpy()
+                q, at = np.nonzero((x @ _unit(b["v"]).T >= cosine) & (ids[:, None] != others[None, :]))
+                some = np.arange(len(q)) - np.searchsorted(q, q) + listed[q] < most
+                listed += np.bincount(q, minlength=len(ids))
+                yield pd.DataFrame({"a": ids[q[some]], "b": others[at[some]]})
+
+    return vectors.mapInPandas(compare, f"a {kind}, b {kind}")
+
 
-    true = vectors.mapInPandas(compare, f"a {kind}, b {kind}").where("a != b")
+def _recall(known: DataFrame, groups: DataFrame, few: int) -> float:
+    """Mean share of a sampled vector's links inside its group: the lower one of vectors with few and with many links."""
     a, b = (groups.select(F.col("node").alias(c), F.col("component").alias(f"in_{c}")) for c in "ab")
-    inside = F.count(F.when(F.col("in_a") == F.col("in_b"), 1))
-    n, hit = true.join(a, "a", "left").join(b, "b", "left").agg(F.count(F.lit(1)), inside).first()
-    return hit / n if n else 1.0
+    inside = F.coalesce(F.col("in_a") == F.col("in_b"), F.lit(False)).cast("int")
+    each = known.join(a, "a", "left").join(b, "b", "left").groupBy("a").agg(F.avg(inside).alias("share"), (F.count(F.lit(1)) <= few).alias("few"))
+    return min((r["share"] for r in each.groupBy("few").agg(F.avg("share").alias("share")).collect()), default=1.0)

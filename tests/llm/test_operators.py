@@ -173,3 +173,14 @@ def test_near_vectors_link_groups_with_full_lists(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     got = neighbour_graph.near_vectors(table).collect()
     assert {(r.n_links, r.component_id) for r in got} == {(39, 0)}
+
+
+def test_near_vectors_missed_pairs_are_no_result(spark, monkeypatch):
+    # A made-up crowd of near copies, found at once, and pairs that one round of tiny blocks must miss.
+    rng = np.random.default_rng(9)
+    crowd = 1 + rng.standard_normal((300, 24)) * 0.02
+    pairs = np.repeat(rng.standard_normal((60, 24)), 2, axis=0) + rng.standard_normal((120, 24)) * 0.05
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate([*crowd, *pairs])], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(neighbour_graph, "BLOCK", 2)
+    with pytest.raises(RuntimeError, match="links found after 1 rounds"):
+        neighbour_graph.near_vectors(table, neighbours=1, tables=1, max_rounds=1)
