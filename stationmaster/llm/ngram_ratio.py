@@ -1,9 +1,10 @@
 """Quality rules with a hashed n-gram likelihood ratio, in built-in functions only.
 
 Every document first passes simple rules on its words.  Then it is judged by how much likelier its
-n-grams are under a model of trusted documents than under one of the whole corpus.  The n-grams are the
-last three characters of each word: they tell prose from symbols, shouting and tables in any language,
-and few enough are distinct that short texts are judged fairly.  They are hashed into buckets, each model
+n-grams are under a model of trusted documents than under one of the whole corpus.  The n-grams are all
+words, all pairs of neighbouring words, and the last three characters of each word.  Pairs tell sentences
+from shuffled words; endings tell prose from symbols, shouting and tables in any language, also where the
+words themselves are new to both models.  All are hashed into the same buckets, each model
 is the multinomial of its bucket counts, and the log-likelihood ratio per n-gram must reach a threshold.
 The corpus model counts every document; the trusted one a bounded, documented sample of trusted ids.
 """
@@ -20,9 +21,11 @@ from stationmaster.llm.text import let, whole, words
 BUCKETS = 8192
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    """Bucket of the n-gram that `word` ends with."""
-    return F.pmod(F.xxhash64(F.right(word, F.lit(3))), F.lit(buckets)).cast("int")
+def _buckets(w: Column, buckets: int) -> Column:
+    """Buckets of all n-grams of the words `w`."""
+    place = lambda *x: F.pmod(F.xxhash64(*x), F.lit(buckets)).cast("int")
+    pairs = F.transform(F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))), lambda x, i: place(w[i], x))
+    return F.concat(F.transform(w, lambda x: place(x)), pairs, F.transform(w, lambda x: place(F.right(x, F.lit(3)), F.lit(3))))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = BUCKETS, sample: int = 20_000) -> list[float]:
@@ -32,8 +35,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: s
     Returns `buckets` numbers, whatever the size of the corpus.
     """
     some = trusted.select(F.col(key)).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(sample).withColumn("_trusted", F.lit(1))
-    grams = docs.join(F.broadcast(some), key, "left").select("_trusted", F.explode(words(whole(text))).alias("w"))
-    grams = grams.select("_trusted", _bucket(F.col("w"), buckets).alias("b"))
+    grams = docs.join(F.broadcast(some), key, "left").select("_trusted", F.explode(let(words(whole(text)), lambda w: _buckets(w, buckets))).alias("b"))
     counts = {r["b"]: (r["t"], r["n"]) for r in grams.groupBy("b").agg(F.count("_trusted").alias("t"), F.count(F.lit(1)).alias("n")).collect()}
     t, n = (sum(x[k] for x in counts.values()) + 0.5 * buckets for k in (0, 1))
     return [math.log((counts.get(b, (0, 0))[0] + 0.5) / t) - math.log((counts.get(b, (0, 0))[1] + 0.5) / n) for b in range(buckets)]
@@ -42,7 +44,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: s
 def _llr(w: Column, ratios: list[float]) -> Column:
     """Mean log-likelihood ratio of the n-grams of the words `w`, 0 without any."""
     table = F.split(F.lit(",".join(f"{x:.6f}" for x in ratios)), ",").cast("array<double>")
-    return F.aggregate(w, F.lit(0.0), lambda s, x: s + table[_bucket(x, len(ratios))]) / F.greatest(F.size(w), F.lit(1))
+    return F.aggregate(_buckets(w, len(ratios)), F.lit(0.0), lambda s, b: s + table[b]) / F.greatest(3 * F.size(w) - 1, F.lit(1))
 
 
 def _repeated_window_words(w: Column, size: int) -> Column:

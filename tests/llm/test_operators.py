@@ -184,3 +184,14 @@ def test_near_vectors_missed_pairs_are_no_result(spark, monkeypatch):
     monkeypatch.setattr(neighbour_graph, "BLOCK", 2)
     with pytest.raises(RuntimeError, match="links found after 1 rounds"):
         neighbour_graph.near_vectors(table, neighbours=1, tables=1, max_rounds=1)
+
+
+def test_ngram_ratio_reads_whole_words_and_their_order(spark):
+    # Made-up junk with the word endings of good texts: other beginnings, and good words in reverse order.
+    good = [f"{a}{b}ing" for a in "bdfgk" for b in "aeiou"]
+    junk = [f"zz{w}" for w in good]
+    turned = lambda w, i: " ".join((w[i % 25 :] + w[: i % 25]) * 3)
+    texts = [turned(good, i) for i in range(60)] + [turned(junk, i) for i in range(60)] + [turned(good[::-1], i) for i in range(60)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    judged = ngram_ratio.judge(table, table.where("doc_id < 30")).collect()
+    assert all((r.llr >= -0.5) == (r.doc_id < 60) for r in judged)
