@@ -6,7 +6,7 @@ words, all pairs of neighbouring words, and the last three characters of each wo
 from shuffled words; endings tell prose from symbols, shouting and tables in any language, also where the
 words themselves are new to both models.  All are hashed into the same buckets, each model
 is the multinomial of its bucket counts, and the log-likelihood ratio per n-gram must reach a threshold.
-The corpus model counts every document; the trusted one a bounded, documented sample of trusted ids.
+The corpus model counts every document, the trusted one every trusted document.
 """
 
 from __future__ import annotations
@@ -28,14 +28,14 @@ def _buckets(w: Column, buckets: int) -> Column:
     return F.concat(F.transform(w, lambda x: place(x)), pairs, F.transform(w, lambda x: place(F.right(x, F.lit(3)), F.lit(3))))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = BUCKETS, sample: int = 20_000) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", buckets: int = BUCKETS) -> list[float]:
     """log(trusted share / corpus share) of each bucket, smoothed by half an n-gram.
 
-    `trusted` holds the ids of trusted documents; the `sample` ids first in hash order are broadcast.
+    `trusted` holds the ids of trusted documents; NULL and repeated ids add nothing.
     Returns `buckets` numbers, whatever the size of the corpus.
     """
-    some = trusted.select(F.col(key)).where(F.col(key).isNotNull()).distinct().orderBy(F.xxhash64(key), key).limit(sample).withColumn("_trusted", F.lit(1))
-    grams = docs.join(F.broadcast(some), key, "left").select("_trusted", F.explode(let(words(whole(text)), lambda w: _buckets(w, buckets))).alias("b"))
+    some = trusted.select(F.col(key)).where(F.col(key).isNotNull()).distinct().withColumn("_trusted", F.lit(1))
+    grams = docs.join(some, key, "left").select("_trusted", F.explode(let(words(whole(text)), lambda w: _buckets(w, buckets))).alias("b"))
     counts = {r["b"]: (r["t"], r["n"]) for r in grams.groupBy("b").agg(F.count("_trusted").alias("t"), F.count(F.lit(1)).alias("n")).collect()}
     t, n = (sum(x[k] for x in counts.values()) + 0.5 * buckets for k in (0, 1))
     return [math.log((counts.get(b, (0, 0))[0] + 0.5) / t) - math.log((counts.get(b, (0, 0))[1] + 0.5) / n) for b in range(buckets)]
@@ -93,10 +93,10 @@ def word_rules(docs: DataFrame, text: str = "text", ratios: list[float] | None =
     return out.withColumn("base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words")))
 
 
-def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = -0.5, sample: int = 20_000) -> DataFrame:
+def judge(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = -0.5) -> DataFrame:
     """Every row with its word figures, `base_failed`, `llr` and `kept`.
 
     Without any trusted document the two models agree and only the word rules decide.
     """
-    ratios = log_ratios(docs, trusted, key, text, sample=sample)
+    ratios = log_ratios(docs, trusted, key, text)
     return word_rules(docs, text, ratios).withColumn("kept", ~F.col("base_failed") & (F.col("llr") >= threshold))

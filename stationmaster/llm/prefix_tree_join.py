@@ -6,8 +6,8 @@ at least `percent` % of the union.  The join is exact up to 64-bit hashes of n-g
 1. Texts with equal sets form one class, and only the first of a class goes on.
 2. All n-grams have one global order, rare ones first, from a count over the whole corpus in a table of
    fixed size.  A linked text may lack (100 - percent) % of the n-grams.  So of the first twice as many and
-   one, more than half must occur in another text, which few texts fulfil; the others stop here.  And
-   linked sets share one of the first half, so sets are brought together by these.  Whatever is connected
+   two, at least half must be among the first of other texts, which few texts fulfil; the others stop here.
+   And linked sets share one of the first half, so sets are brought together by these.  Whatever is connected
    that way forms a block.
 3. Each block's sets are stored in a prefix tree, frequent n-grams first.  One walk serves all sets of the
    block: the overlap with the path is counted once for everything below it, and a set leaves the walk
@@ -197,12 +197,12 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
         for s in shingle_sets((t.as_py() if w else None for t, w in zip(batch, wanted, strict=True)), size):
             logs = order.value[s & np.uint64(COUNTERS - 1)]
             apart = len(s) - -(-percent * len(s) // 100)  # n-grams that a linked text may lack
-            first = np.argsort(logs, kind="stable")[: 2 * apart + 1]  # s is sorted: ties go by the n-gram itself
+            first = np.argsort(logs, kind="stable")[: 2 * apart + 2]  # s is sorted: ties go by the n-gram itself
             grams.append(s[first].view(np.int64))
             near.append(np.arange(len(first)) <= apart)
             parts.append(np.maximum((np.exp2(logs[first] / 4.0) - usual) / _GRAM_ROWS, 1))
             sizes.append(len(first))
-            need.append(len(first) - apart)
+            need.append(min(apart + 1, len(first)))
         columns = [pa.array(np.concatenate(grams)), pa.array(np.concatenate(near)), pa.array(np.ceil(np.concatenate(parts)).astype(np.int32))]
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), pa.StructArray.from_arrays(columns, names=["gram", "near", "parts"]))
         return pa.StructArray.from_arrays([pa.array(need, pa.int32()), lists], names=["need", "grams"])

@@ -104,6 +104,22 @@ def test_similar_texts(docs, nothing):
     assert prefix_tree_join.similar_texts(nothing).count() == 0
 
 
+def test_small_sets_that_must_link_do(spark):
+    # Made-up pairs with just enough n-grams in common, and pairs with one too few, for all sizes up to 30.
+    rows, expected = [], {}
+    for a in range(1, 31):
+        for b in range(-(-80 * a // 100), a + 1):
+            least = -(-80 * (a + b) // 180)
+            for shared in {least, least - 1} - {0}:
+                if shared <= b:
+                    i = len(rows)
+                    both = [f"w{i}x{k}" for k in range(shared + 4)]
+                    rows += [(i + s, " ".join(both + [f"t{i + s}x{k}" for k in range(n - shared)])) for s, n in ((0, a), (1, b))]
+                    expected |= {i: i, i + 1: i if shared == least else i + 1}
+    got = prefix_tree_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(rows) > 300 and {r.doc_id: r.component_id for r in got} == expected
+
+
 def test_shared_lines(docs, nothing):
     key = lambda line: line.strip(BLANKS).translate(TO_LOWER)
     texts, holders = odd_texts(), {}
