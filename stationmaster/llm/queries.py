@@ -18,6 +18,7 @@ from stationmaster.llm import (
     repeated_lines,
     repeated_passages,
     token_store,
+    warc,
 )
 from stationmaster.llm.text import whole, words
 from stationmaster.session import configure, fresh_dir
@@ -128,6 +129,20 @@ def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, then read back size, digest and kind of each record.
+
+    Each file is read by one task, so files of 32 MB keep the tasks short.
+    """
+    path = fresh_dir(spark, "archives")
+    pages = _read(spark, folder, "pages")
+    warc.write_warc(pages, path, file_mb=32)
+    kind = pages.schema["page_id"].dataType
+    return warc.read_warc(spark, path).select(
+        F.col("key").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind).alias("refers_to")
+    )
+
+
 # The stages of a corpus pipeline: documents in, documents out.
 
 
