@@ -54,7 +54,8 @@ def _summed(vectors: DataFrame, size: int, centre: np.ndarray | None) -> np.ndar
         for x in batches:
             for row, sums in zip(x["row"], x["sums"], strict=True):
                 total[row] = total.get(row, 0) + sums
-        yield pd.DataFrame({"row": list(total), "sums": list(total.values())})
+        if total:
+            yield pd.DataFrame({"row": list(total), "sums": list(total.values())})
 
     parts = vectors.mapInArrow(part, "row int, sums array<double>").repartition("row").mapInPandas(add, "row int, sums array<double>")
     return np.array([r["sums"] for r in sorted(parts.collect())])  # one row for each dimension
