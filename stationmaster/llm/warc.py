@@ -107,11 +107,9 @@ def write_warc(
 
     joined = rows.alias("p").join(revisits.alias("r"), same, "left").select("p._key", "_url", "_html", "_to")
     packed = joined.select("_key", record(F.col("_key").cast("string"), "_url", "_html", F.col("_to").cast("string")).alias("_record"))
-    # Written once, since the places of all records depend on the sizes of those before.
-    packed.withColumn("_size", F.octet_length("_record").cast("bigint")).write.parquet(f"{path}/records")
-    packed = spark.read.parquet(f"{path}/records")
-
-    sizes = packed.groupBy("_key").agg(F.sum("_size").alias("_size"))
+    # The place of a record depends on the sizes of all before it.  They are compressed once to be measured and
+    # once to be written, since keeping them would take as much disk as the archive.
+    sizes = packed.groupBy("_key").agg(F.sum(F.octet_length("_record")).alias("_size"))
     placed = positions(sizes, [F.col("_key").asc_nulls_first()], running=["_size"])
     number = F.floor((F.col("_cum__size") - F.col("_size")) / int(file_mb * (1 << 20)))
     # One row per file.
@@ -218,4 +216,4 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     schema = "key string, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to string, html string"
     files = spark.read.parquet(f"{path}/{MANIFEST}").select("file")
-    return files.repartition("file").mapInPandas(read, schema)
+    return files.repartition(max(1, files.count())).mapInPandas(read, schema)
