@@ -18,6 +18,7 @@ from stationmaster.operators.changes import apply_changes
 from stationmaster.plans import bookings as bk
 from stationmaster.plans import customers as cu
 from stationmaster.plans import distribution as ds
+from stationmaster.plans import declared, feeds
 from stationmaster.plans import passengers as ps
 from stationmaster.plans import planning as pn
 from stationmaster.plans import quality as ql
@@ -28,9 +29,7 @@ from stationmaster.plans import trains as tr
 from stationmaster.plans import upkeep as up
 from stationmaster.plans import writes as wr
 from stationmaster.session import fresh_dir
-from stationmaster.sources.catalog import load_tables
 from stationmaster.sources.tables import read_table, read_tables, table_path
-from stationmaster.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -425,24 +424,27 @@ def route_levels(spark: SparkSession, root: str) -> DataFrame:
 FEED_AS_OF = dt.datetime(2026, 1, 1, 0, 0, 0)
 
 
-def _warehouse(spark: SparkSession, purpose: str, root: str, adopt: list[str]) -> Warehouse:
-    """A fresh warehouse whose first version of each table is the stored file itself."""
-    wh = Warehouse(spark, fresh_dir(spark, purpose))
-    wh.adopt({t: table_path(root, t) for t in adopt})
-    return wh
+def new_database(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    """Name and folder of a database for one run of a job."""
+    location = fresh_dir(spark, purpose)
+    return f"stationmaster_{purpose}_{location.rsplit('-', 1)[-1]}".replace("-", "_"), location
+
+
+def reservation_tables(spark: SparkSession, purpose: str, root: str, tables: list[str]) -> feeds.ReservationTables:
+    """A fresh database over the stored files, which are read in place."""
+    return feeds.ReservationTables.create(spark, *new_database(spark, purpose), {t: table_path(root, t) for t in tables})
 
 
 def ingest_core_tables(spark: SparkSession, root: str) -> DataFrame:
-    wh = Warehouse(spark, fresh_dir(spark, "ingest"))
     t, p, b = read_tables(spark, root, "trains", "passengers", "bookings")
-    return wr.ingest_core_tables(wh, t, p, b, AS_OF)
+    return wr.ingest_core_tables(spark, *new_database(spark, "ingest"), t, p, b, AS_OF)
 
 
-def booking_change_run(spark: SparkSession, root: str) -> Warehouse:
-    """Apply the stored booking feed to the stored bookings in a fresh warehouse."""
-    wh = _warehouse(spark, "booking-changes", root, ["bookings", "passengers", "audit_log"])
-    wr.apply_booking_feed(wh, read_table(spark, root, "booking_changes"))
-    return wh
+def booking_change_run(spark: SparkSession, root: str) -> feeds.ReservationTables:
+    """Apply the stored booking feed to the stored bookings."""
+    tables = reservation_tables(spark, "booking-changes", root, ["bookings", "passengers", "audit_log"])
+    tables.apply_bookings(read_table(spark, root, "booking_changes"))
+    return tables
 
 
 def apply_booking_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -450,21 +452,21 @@ def apply_booking_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def booking_change_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return booking_change_run(spark, root).read("booking_change_rejects").select(
+    return booking_change_run(spark, root).rejects(feeds.BOOKINGS).select(
         "seq", "op", "booking_no", "reject_reason"
     )
 
 
 def booking_change_audit(spark: SparkSession, root: str) -> DataFrame:
-    return booking_change_run(spark, root).read("booking_audit").select(
+    return booking_change_run(spark, root).audit_rows().select(
         "seq", "table_name", "operation_type", "record_id", "old_values", "new_values", "changed_by", "changed_at"
     )
 
 
-def passenger_change_run(spark: SparkSession, root: str) -> Warehouse:
-    wh = _warehouse(spark, "passenger-changes", root, ["passengers", "trains"])
-    wr.apply_passenger_feed(wh, read_table(spark, root, "passenger_changes"), FEED_AS_OF)
-    return wh
+def passenger_change_run(spark: SparkSession, root: str) -> feeds.ReservationTables:
+    tables = reservation_tables(spark, "passenger-changes", root, ["passengers", "trains"])
+    tables.apply_passengers(read_table(spark, root, "passenger_changes"), FEED_AS_OF)
+    return tables
 
 
 def apply_passenger_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -477,66 +479,71 @@ def apply_passenger_changes(spark: SparkSession, root: str) -> DataFrame:
 def restore_bookings(spark: SparkSession, root: str) -> DataFrame:
     """Bookings as they were when the audit log's 90 days of retention begin."""
     b, audit = read_tables(spark, root, "bookings", "audit_log")
-    return rp.restore_bookings(Warehouse(spark, fresh_dir(spark, "restore")), b, audit, AS_OF - dt.timedelta(days=90))
+    return rp.restore_bookings(spark, *new_database(spark, "restore"), b, audit, AS_OF - dt.timedelta(days=90))
 
 
 def merge_duplicate_passengers(spark: SparkSession, root: str) -> DataFrame:
     b, p = _bp(spark, root)
-    return rp.merge_duplicate_passengers(Warehouse(spark, fresh_dir(spark, "merge")), p, b)
+    return rp.merge_duplicate_passengers(spark, *new_database(spark, "merge"), p, b)
 
 
 # --- table upkeep --------------------------------------------------------------
 
 
-def _catalog(spark: SparkSession, purpose: str, root: str, tables: list[str], files: int = 8) -> str:
-    """A fresh database holding copies of the stored tables (each spread over `files` files)."""
-    location = fresh_dir(spark, purpose)
-    db = f"stationmaster_{purpose}_{location.rsplit('-', 1)[-1]}"
-    load_tables(spark, db, location, {t: read_table(spark, root, t).repartition(files) for t in tables})
-    return db
-
-
 def snapshot_tables(spark: SparkSession, root: str) -> DataFrame:
-    db = _catalog(spark, "snapshot", root, ["bookings", "passengers", "trains"])
+    db = reservation_tables(spark, "snapshot", root, ["bookings", "passengers", "trains"]).db
     return up.snapshot_tables(spark, db, AS_OF)
 
 
 def clone_table(spark: SparkSession, root: str) -> DataFrame:
-    db = _catalog(spark, "clone", root, ["passengers"])
+    db = reservation_tables(spark, "clone", root, ["passengers"]).db
     return up.clone_table(spark, db, "passengers", "passengers_backup")
 
 
 def empty_tables(spark: SparkSession, root: str) -> DataFrame:
-    db = _catalog(spark, "empty", root, ["bookings", "passengers", "trains", "audit_log"])
+    db = reservation_tables(spark, "empty", root, ["bookings", "passengers", "trains", "audit_log"]).db
     return up.empty_tables(spark, db)
 
 
 def purge_audit_log(spark: SparkSession, root: str) -> DataFrame:
-    db = _catalog(spark, "purge", root, ["audit_log"])
+    db = reservation_tables(spark, "purge", root, ["audit_log"]).db
     survivors, message = up.purge_audit_log(spark, db, AS_OF, retention_days=90)
     log.warning(message)
     return survivors
 
 
 def compact_tables(spark: SparkSession, root: str) -> DataFrame:
-    db = _catalog(spark, "compact", root, ["bookings", "passengers", "trains", "audit_log"], files=32)
+    db = reservation_tables(spark, "compact", root, ["bookings", "passengers", "trains", "audit_log"]).db
     return up.compact_tables(spark, db)
 
 
 def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
-    db = _catalog(spark, "cluster", root, ["bookings", "passengers", "trains"])
+    db = reservation_tables(spark, "cluster", root, ["bookings", "passengers", "trains"]).db
     return up.cluster_tables(spark, db)
 
 
+def maintain_reservation_tables(spark: SparkSession, root: str) -> DataFrame:
+    """What each table gained and lost by both feeds, the purge of old audit rows and compaction."""
+    tables = reservation_tables(spark, "maintain", root, ["bookings", "passengers", "trains", "audit_log"])
+    passenger_feed, booking_feed = read_tables(spark, root, "passenger_changes", "booking_changes")
+    return up.maintain_tables(tables, [passenger_feed], [booking_feed], FEED_AS_OF, FEED_AS_OF, retention_days=90)
+
+
+def load_declared_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The raw rows that break a declared constraint, each with the first reason."""
+    raw = {t: read_table(spark, root, t) for t in declared.TABLES}
+    return declared.load_declared_tables(spark, *new_database(spark, "declared"), raw)
+
+
 def backup_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    db = _catalog(spark, "backup", root, ["passengers", "trains"])
+    db = reservation_tables(spark, "backup", root, ["passengers", "trains"]).db
     return up.backup_reconciliation(spark, db)
 
 
 def propagate_key_changes(spark: SparkSession, root: str) -> DataFrame:
     """Passengers after renaming ids along the booking feed's accepted passenger changes."""
     b, feed, p = read_tables(spark, root, "bookings", "booking_changes", "passengers")
-    result = apply_changes(b, feed, wr.booking_spec())
+    result = apply_changes(b, feed, feeds.booking_spec())
     renamed, conflicts = wr.propagate_key_changes(p, "passenger_id", wr.key_renames(result.accepted))
     for r in conflicts.groupBy("reason").count().collect():  # a row for each of three reasons
         log.warning("%s renames not applied: %s", r["count"], r["reason"])

@@ -61,7 +61,7 @@ class ChangeSpec:
 @dataclass
 class ChangeResult:
     state: DataFrame  # the table after the feed
-    changes: DataFrame  # every distinct change: seq, op, key, status, reason, _old, _new, changed_by, changed_at
+    changes: DataFrame  # every distinct change: seq, op, key, status, reason, _old, _new, _base, changed_by, changed_at
     accepted: DataFrame
     rejected: DataFrame
 
@@ -146,7 +146,7 @@ def apply_changes(
     v = v.join(last_ok, key, "left").withColumn("_final", ok & (F.col("seq") == F.col("_last_ok")))
 
     changes = v.select(
-        "seq", "op", key, "status", "reject_reason", "_old", "_new", "changed_by", "changed_at", "_final"
+        "seq", "op", key, "status", "reject_reason", "_old", "_new", "_base", "changed_by", "changed_at", "_final"
     )
     accepted = changes.where(F.col("status") == ACCEPTED)
     rejected = changes.where(F.col("status") == REJECTED).select("seq", "op", key, "reject_reason")

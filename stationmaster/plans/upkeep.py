@@ -1,18 +1,23 @@
 """Table upkeep: backups, clones, emptying, audit retention, compaction and layout.
 
-All jobs work on catalog tables (see `sources.catalog`) and return a small
-report DataFrame.
+All jobs work in place on the tables of a database (see `sources.catalog`), with the changes that feeds have
+brought so far (see `plans.feeds`), and return a small report DataFrame.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stationmaster.operators.changes import ACCEPTED
+from stationmaster.operators.rules import DELETE, INSERT
+from stationmaster.plans.feeds import FEEDS, ReservationTables
 from stationmaster.sources.catalog import publish
 
 CORE_TABLES = ("bookings", "passengers", "trains")
@@ -40,7 +45,7 @@ def snapshot_tables(spark: SparkSession, db: str, as_of: dt.datetime, tables=COR
         raise RuntimeError(f"backup tables already exist: {', '.join(taken)}")
     rows = []
     for t, backup in names.items():
-        spark.table(f"{db}.{t}").write.mode("errorifexists").saveAsTable(f"{db}.{backup}")
+        ReservationTables(spark, db).read(t).write.mode("errorifexists").saveAsTable(f"{db}.{backup}")
         rows.append((t, backup, spark.table(f"{db}.{backup}").count()))
     return _report(spark, rows, "source_table string, backup_table string, row_count bigint")
 
@@ -55,17 +60,17 @@ def clone_table(spark: SparkSession, db: str, source: str, target: str) -> DataF
 def empty_tables(spark: SparkSession, db: str, tables=CORE_TABLES, kept=("audit_log",)) -> DataFrame:
     """Remove every row of `tables` (definitions stay, nothing is audited); `kept` is untouched.
 
-    New keys are numbered from the table contents, so numbering restarts.
+    The numbering of new bookings starts again.
     """
+    stored = ReservationTables(spark, db)
     rows = []
     for t in tables:
-        before = spark.table(f"{db}.{t}").count()
-        schema = spark.table(f"{db}.{t}").schema
-        publish(spark, db, t, spark.createDataFrame([], schema))
-        rows.append((t, before, spark.table(f"{db}.{t}").count()))
-    for t in kept:
-        n = spark.table(f"{db}.{t}").count()
-        rows.append((t, n, n))
+        rows.append([t, stored.read(t).count()])
+    kept_before = [[t, stored.read(t).count()] for t in kept]
+    stored.restart()
+    for t in tables:
+        publish(spark, db, t, spark.createDataFrame([], spark.table(f"{db}.{t}").schema))
+    rows = [(t, n, stored.read(t).count()) for t, n in rows + kept_before]
     return _report(spark, rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
@@ -77,13 +82,50 @@ def purge_audit_log(
     Returns the surviving rows (read back from the rewritten table) and a
     message with the deleted count.
     """
+    deleted = _purge(ReservationTables(spark, db), as_of, retention_days, table)
+    return spark.table(f"{db}.{table}"), f"Deleted {deleted} audit log records older than {retention_days} days"
+
+
+def _purge(stored: ReservationTables, as_of: dt.datetime, retention_days: int, table: str = "audit_log") -> int:
+    """Rewrite the audit log without its old rows; returns how many those were."""
     cutoff = dt.datetime.combine(as_of.date() - dt.timedelta(days=retention_days), dt.time())
-    audit = spark.table(f"{db}.{table}")
+    audit = stored.read(table)
     keep = F.col("changed_at").isNull() | (F.col("changed_at") >= F.lit(cutoff).cast(T.TimestampNTZType()))
     counts = audit.agg(F.count(F.lit(1)).alias("n"), F.count_if(keep).alias("kept")).first()
-    publish(spark, db, table, audit.where(keep))
-    deleted = counts["n"] - counts["kept"]
-    return spark.table(f"{db}.{table}"), f"Deleted {deleted} audit log records older than {retention_days} days"
+    if counts["kept"] < counts["n"]:
+        stored.publish(table, audit.where(keep))
+    return counts["n"] - counts["kept"]
+
+
+def maintain_tables(
+    stored: ReservationTables, passenger_feeds: Iterable[DataFrame], booking_feeds: Iterable[DataFrame],
+    feed_as_of: dt.datetime, as_of: dt.datetime, retention_days: int = 90,
+) -> DataFrame:
+    """Apply the parts of both feeds to one set of tables, with a purge and a compaction after each part.
+
+    All passenger changes come first.  Returns for each table its rows before, those added (accepted inserts and
+    placeholders, or audit rows of accepted changes), those removed (deletions, or purged audit rows) and those left.
+    """
+    names = (*CORE_TABLES, "audit_log")
+    before = {t: stored.read(t).count() for t in names}
+    purged = 0
+    steps = [(stored.apply_passengers, (part, feed_as_of)) for part in passenger_feeds]
+    for apply, arguments in steps + [(stored.apply_bookings, (part,)) for part in booking_feeds]:
+        apply(*arguments)
+        purged += _purge(stored, as_of, retention_days)
+        compact_tables(stored.spark, stored.db, names)
+    done = {t: _accepted(stored, t) for t in ("bookings", "passengers")}
+    new = {t: stored.placeholders(t).count() for t in ("passengers", "trains")}
+    added = {"bookings": done["bookings"][INSERT], "passengers": done["passengers"][INSERT] + new["passengers"], "trains": new["trains"], "audit_log": done["bookings"].total()}
+    removed = {"bookings": done["bookings"][DELETE], "passengers": done["passengers"][DELETE], "trains": 0, "audit_log": purged}
+    rows = [(t, before[t], added[t], removed[t], stored.read(t).count()) for t in names]
+    return _report(stored.spark, rows, "table_name string, rows_before bigint, rows_added bigint, rows_removed bigint, rows_after bigint")
+
+
+def _accepted(stored: ReservationTables, table: str) -> Counter:
+    """How many changes of each kind a table has taken."""
+    taken = stored.outcomes(FEEDS[table]).where(F.col("status") == ACCEPTED)
+    return Counter({r["op"]: r["count"] for r in taken.groupBy(F.col("sent.op").alias("op")).count().collect()})
 
 
 def _table_bytes(spark: SparkSession, name: str) -> int:
@@ -103,13 +145,14 @@ def compact_tables(
     spreads rows evenly over that many files.  Statistics are refreshed
     afterwards.
     """
+    stored = ReservationTables(spark, db)
     rows = []
     for t in tables:
         name = f"{db}.{t}"
         files = max(1, math.ceil(_table_bytes(spark, name) / target_bytes))
-        publish(spark, db, t, spark.table(name).repartition(files))
+        stored.publish(t, (stored.read(t) if t == "audit_log" else stored.own_rows(t)).repartition(files))
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
-        rows.append((t, spark.table(name).count()))
+        rows.append((t, stored.read(t).count()))
     return _report(spark, rows, "table_name string, row_count bigint")
 
 
@@ -122,12 +165,13 @@ def cluster_tables(
     its Parquet min/max statistics let a range or equality filter skip the
     other files' row groups.
     """
+    stored = ReservationTables(spark, db)
     rows = []
     for t, cols in layout.items():
         name = f"{db}.{t}"
         files = max(min_files, math.ceil(_table_bytes(spark, name) / target_bytes))
         order = [F.col(c).asc_nulls_first() for c in cols]
-        publish(spark, db, t, spark.table(name).repartitionByRange(files, *order).sortWithinPartitions(*order))
+        stored.publish(t, stored.own_rows(t).repartitionByRange(files, *order).sortWithinPartitions(*order))
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
         rows.append((t, ",".join(cols), spark.table(name).count()))
     return _report(spark, rows, "table_name string, cluster_columns string, row_count bigint")

@@ -1,33 +1,20 @@
-"""Write jobs: loading raw core tables through the insert rules, and applying change feeds.
-
-Every job reads the current tables of a `Warehouse`, computes the next state
-with DataFrame operations and publishes all of its tables in one commit.
-A feed application records the highest seq it applied, so running it again
-on the same feed, or replaying a stream batch, changes nothing.
-"""
+"""Write jobs: loading raw core tables through the insert rules, and renaming passenger ids."""
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationmaster import schemas
 from stationmaster.operators import rules
-from stationmaster.operators.audit import booking_image
-from stationmaster.operators.changes import ChangeSpec, apply_changes, key_floor
-from stationmaster.operators.ordering import positions
-from stationmaster.operators.rules import INSERT, UPDATE
-from stationmaster.sources.warehouse import Warehouse
+from stationmaster.operators.rules import UPDATE
+from stationmaster.sources.catalog import load_tables
 
 ACCEPTED_OUTCOME = "accepted"
 PLACEHOLDER_OUTCOME = "placeholder"
 
-BOOKING_COLUMNS = ("passenger_id", "booking_date", "total_amount")
-PASSENGER_COLUMNS = ("passenger_fname", "passenger_lname", "passenger_dob", "passenger_age", "train_id")
-
 
 def _key_reason(df: DataFrame, key: str) -> DataFrame:
     """Reject rows whose key is NULL or occurs more than once in the batch.
@@ -51,9 +38,9 @@ def _key_reason(df: DataFrame, key: str) -> DataFrame:
 
 
 def ingest_core_tables(
-    wh: Warehouse, trains: DataFrame, passengers: DataFrame, bookings: DataFrame, as_of: dt.datetime
+    spark: SparkSession, db: str, location: str, trains: DataFrame, passengers: DataFrame, bookings: DataFrame, as_of: dt.datetime
 ) -> DataFrame:
-    """Load raw rows as inserts: derive, validate, add placeholders, quarantine rejects.
+    """Load raw rows into a new database as inserts: derive, validate, add placeholders, quarantine rejects.
 
     Returns one row per (table_name, outcome) with the row count.
     """
@@ -75,15 +62,16 @@ def ingest_core_tables(
 
     t_new = t_new.checkpoint(eager=True)
     p_new = p_new.checkpoint(eager=True)
-    wh.commit(
-        replace={
+    load_tables(
+        spark, db, location,
+        {
             "trains": t_ok.unionByName(t_new),
             "passengers": p_ok.unionByName(p_new),
             "bookings": b_ok,
             "trains_rejects": t.where(F.col("reject_reason").isNotNull()),
             "passengers_rejects": p.where(F.col("reject_reason").isNotNull()),
             "bookings_rejects": b.where(F.col("reject_reason").isNotNull()),
-        }
+        },
     )
 
     def outcomes(df: DataFrame, name: str, extra: DataFrame) -> DataFrame:
@@ -102,150 +90,6 @@ def ingest_core_tables(
     )
 
 
-def booking_spec() -> ChangeSpec:
-    op = F.col("op")
-    return ChangeSpec(
-        key="booking_no",
-        columns=BOOKING_COLUMNS,
-        row_reason=lambda: rules.booking_reason(is_insert=op == INSERT, checks_id=op.isin(INSERT, UPDATE)),
-        number_keys=True,
-    )
-
-
-def passenger_spec(as_of: dt.datetime) -> ChangeSpec:
-    op = F.col("op")
-    age = F.col("passenger_age")
-    return ChangeSpec(
-        key="passenger_id",
-        columns=PASSENGER_COLUMNS,
-        row_reason=lambda: rules.first_failing(
-            ((op == INSERT) & ((age < 0) | (age > 150)), rules.INVALID_AGE),
-            ((op == INSERT) & (F.col("passenger_dob") > F.lit(as_of.date())), rules.FUTURE_BIRTH),
-        ),
-        derive_insert=lambda: {"passenger_age": rules.derived_age(as_of)},
-        derive_update=lambda: {"passenger_age": rules.refreshed_age(as_of, F.col("_old"))},
-    )
-
-
-@dataclass
-class FeedProgress:
-    """What a warehouse table has taken from a feed so far."""
-
-    applied_seq: int | None
-    numbered: int
-    floor: int | None
-
-
-def progress(wh: Warehouse, table: str) -> FeedProgress:
-    notes = [n for n in wh.notes(table) if "applied_seq" in n]
-    if not notes:
-        return FeedProgress(None, 0, None)
-    last = notes[-1]
-    return FeedProgress(last["applied_seq"], last.get("numbered", 0), last.get("floor"))
-
-
-def _unseen(feed: DataFrame, done: FeedProgress) -> DataFrame:
-    return feed if done.applied_seq is None else feed.where(F.col("seq") > done.applied_seq)
-
-
-def _moved_reference(accepted: DataFrame, column: str) -> DataFrame:
-    """References needing a parent: inserts, and updates moving a non-NULL old id to another id."""
-    new, old = F.col(f"_new.{column}"), F.col(f"_old.{column}")
-    ref = F.when(F.col("op") == INSERT, new).when(
-        (F.col("op") == UPDATE) & old.isNotNull() & (new != old), new
-    )
-    return accepted.select(ref.alias(column))
-
-
-def apply_booking_feed(wh: Warehouse, feed: DataFrame, batch_id: int = -1) -> bool:
-    """Apply the unseen part of a booking feed; returns False when nothing was new."""
-    done = progress(wh, "bookings")
-    todo = _unseen(feed, done).dropDuplicates(["seq"]).checkpoint(eager=True)
-    top = todo.agg(
-        F.max("seq").alias("s"), F.count_if((F.col("op") == INSERT) & F.col("booking_no").isNull()).alias("k")
-    ).first()
-    if top["s"] is None:
-        return False
-    bookings = wh.read("bookings")
-    floor = done.floor if done.floor is not None else key_floor(bookings, todo, "booking_no")
-    result = apply_changes(bookings, todo, booking_spec(), new_key_floor=floor, new_key_offset=done.numbered)
-    changes = result.changes.checkpoint(eager=True)
-    accepted = changes.where(F.col("status") == "accepted")
-    passengers = wh.read("passengers")
-    new_passengers = rules.placeholders(
-        _moved_reference(accepted, "passenger_id"), "passenger_id", passengers, "passenger_id", schemas.PASSENGERS
-    )
-    audit = booking_audit_rows(accepted, wh.read("audit_log"))
-    rejects = changes.where(F.col("status") == "rejected").select("seq", "reject_reason").join(todo, "seq")
-    wh.commit(
-        upsert={"bookings": _final_images(changes, "booking_no", BOOKING_COLUMNS), "passengers": new_passengers},
-        append={
-            "audit_log": audit.drop("seq"),
-            "booking_audit": audit,
-            "booking_change_rejects": rejects,
-        },
-        batch_id=batch_id,
-        notes={"bookings": {"applied_seq": int(top["s"]), "numbered": done.numbered + int(top["k"]), "floor": floor}},
-    )
-    return True
-
-
-def _final_images(changes: DataFrame, key: str, columns) -> DataFrame:
-    """Newest image of every key the batch changed, with `_deleted` for removed keys."""
-    final = changes.where(F.col("_final"))
-    return final.select(
-        key, *[F.col(f"_new.{c}").alias(c) for c in columns], F.col("_new").isNull().alias("_deleted")
-    )
-
-
-def booking_audit_rows(accepted: DataFrame, audit_log: DataFrame) -> DataFrame:
-    """One audit row per accepted booking change, numbered after the existing audit ids."""
-    top = audit_log.agg(F.coalesce(F.max("audit_id"), F.lit(0))).scalar()
-    rows = accepted.select(
-        "seq",
-        F.lit("BOOKINGS").alias("table_name"),
-        F.col("op").alias("operation_type"),
-        F.col("booking_no").cast("string").alias("record_id"),
-        booking_image(F.col("_old")).alias("old_values"),
-        booking_image(F.col("_new")).alias("new_values"),
-        "changed_by",
-        "changed_at",
-        F.lit(None).cast("string").alias("ip_address"),
-        F.lit(None).cast("string").alias("user_agent"),
-    )
-    numbered = positions(rows, [F.col("seq").asc()])
-    return numbered.select("seq", (top + F.col("_pos")).alias("audit_id"), *[c for c in rows.columns if c != "seq"])
-
-
-def apply_passenger_feed(wh: Warehouse, feed: DataFrame, as_of: dt.datetime, batch_id: int = -1) -> bool:
-    """Apply the unseen part of a passenger feed; returns False when nothing was new."""
-    done = progress(wh, "passengers")
-    todo = _unseen(feed, done).dropDuplicates(["seq"]).checkpoint(eager=True)
-    top = todo.agg(F.max("seq").alias("s")).first()
-    if top["s"] is None:
-        return False
-    passengers = wh.read("passengers")
-    result = apply_changes(passengers, todo, passenger_spec(as_of))
-    changes = result.changes.checkpoint(eager=True)
-    accepted = changes.where(F.col("status") == "accepted")
-    trains = wh.read("trains")
-    new_trains = rules.placeholders(
-        _moved_reference(accepted, "train_id"), "train_id", trains, "train_id", schemas.TRAINS
-    )
-    rejects = (
-        changes.where(F.col("status") == "rejected")
-        .select("seq", "reject_reason")
-        .join(todo, "seq")
-    )
-    wh.commit(
-        upsert={"passengers": _final_images(changes, "passenger_id", PASSENGER_COLUMNS), "trains": new_trains},
-        append={"passenger_change_rejects": rejects},
-        batch_id=batch_id,
-        notes={"passengers": {"applied_seq": int(top["s"])}},
-    )
-    return True
-
-
 def key_renames(accepted_changes: DataFrame, column: str = "passenger_id") -> DataFrame:
     """(old, new) id pairs of accepted updates that move a booking from one non-NULL id to another."""
     old, new = F.col(f"_old.{column}"), F.col(f"_new.{column}")

@@ -122,34 +122,3 @@ TABLES: dict[str, T.StructType] = {
     "new_employees": NEW_EMPLOYEES,
     "new_employees1": NEW_EMPLOYEES,
 }
-
-# Primary keys of the core tables, used by the write path.
-KEYS = {
-    "bookings": "booking_no",
-    "passengers": "passenger_id",
-    "trains": "train_id",
-    "routes": "route_id",
-    "audit_log": "audit_id",
-}
-
-
-def with_reason(schema: T.StructType) -> T.StructType:
-    """A quarantine schema: the row plus the first failing rule."""
-    return T.StructType(list(schema.fields) + [T.StructField("reject_reason", T.StringType())])
-
-
-# Audit rows written for booking changes, with the change's seq.
-BOOKING_AUDIT = T.StructType([T.StructField("seq", T.LongType())] + list(AUDIT_LOG.fields))
-
-MERGED_PASSENGERS = T.StructType([T.StructField("old_id", T.StringType()), T.StructField("surviving_id", T.StringType())])
-
-WRITE_TABLES: dict[str, T.StructType] = {
-    **TABLES,
-    "trains_rejects": with_reason(TRAINS),
-    "passengers_rejects": with_reason(PASSENGERS),
-    "bookings_rejects": with_reason(BOOKINGS),
-    "booking_change_rejects": with_reason(BOOKING_CHANGES),
-    "passenger_change_rejects": with_reason(PASSENGER_CHANGES),
-    "booking_audit": BOOKING_AUDIT,
-    "merged_passengers": MERGED_PASSENGERS,
-}

@@ -9,9 +9,7 @@ import pytest
 
 from stationmaster import jobs, schemas
 from stationmaster.plans import passengers, planning, repairs
-from stationmaster.session import fresh_dir
 from stationmaster.sources.tables import read_table
-from stationmaster.sources.warehouse import Warehouse
 
 
 def day(text: str) -> dt.datetime:
@@ -66,20 +64,19 @@ def test_restored_bookings(spark, booked):
                (4, "DELETE", "3", None, "2024-06-03"), (5, "DELETE", "77", '{"Passenger_id": null}', "2024-06-03")]
     rows = [(i, "BOOKINGS", op, key, old, None, None, at and day(at), None, None) for i, op, key, old, at in changes]
     audit = spark.createDataFrame(rows, schemas.AUDIT_LOG)
-    wh = Warehouse(spark, fresh_dir(spark, "restore-test"))
-    got = {r.booking_no: tuple(r)[1:] for r in repairs.restore_bookings(wh, booked, audit, day("2024-06-01")).collect()}
+    got = {r.booking_no: tuple(r)[1:] for r in repairs.restore_bookings(spark, *jobs.new_database(spark, "restore-test"), booked, audit, day("2024-06-01")).collect()}
     expected = {r.booking_no: tuple(r)[1:] for r in booked.collect() if r.booking_no != 1}
     assert got == expected | {3: ("OLD01", day("2023-05-01T08:00"), Decimal("7.50")), 77: (None, None, None)}
-    untouched = repairs.restore_bookings(wh, booked, audit.limit(0), day("2024-06-01"))
+    untouched = repairs.restore_bookings(spark, *jobs.new_database(spark, "restore-test"), booked, audit.limit(0), day("2024-06-01"))
     assert sorted(untouched.collect(), key=lambda r: r.booking_no) == booked.orderBy("booking_no").collect()
 
 
 def test_merged_passengers(spark, people, booked):
-    wh = Warehouse(spark, fresh_dir(spark, "merge-test"))
-    got = {r.passenger_id: (r.merged_ids, r.total_bookings, r.total_revenue) for r in repairs.merge_duplicate_passengers(wh, people, booked).collect()}
+    db, location = jobs.new_database(spark, "merge-test")
+    got = {r.passenger_id: (r.merged_ids, r.total_bookings, r.total_revenue) for r in repairs.merge_duplicate_passengers(spark, db, location, people, booked).collect()}
     assert got == {"AAAAA": (2, 3, Decimal("15.50")), "CCCCC": (1, 1, Decimal("1.00")), "DDDDD": (1, 0, None)}
-    assert wh.read("bookings").count() == booked.count()
-    assert [tuple(r) for r in wh.read("merged_passengers").collect()] == [("BBBBB", "AAAAA")]
+    assert spark.table(f"{db}.bookings").count() == booked.count()
+    assert [tuple(r) for r in spark.table(f"{db}.merged_passengers").collect()] == [("BBBBB", "AAAAA")]
 
 
 @pytest.mark.parametrize("text,found", [("adela", 3), ("adel_", 3), ("%ÁDELA", 3), ("a%a", 3), ("adela_", 0), ("\\", 0)])

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from stationmaster import jobs
-from stationmaster.plans import writes
+from stationmaster.plans import feeds, writes
 from stationmaster.sources.tables import read_table
 from tests import feed_model
 
@@ -28,8 +28,8 @@ def test_booking_feed_matches_row_by_row_model(spark, feed_root):
     known = {r["passenger_id"] for r in _rows(read_table(spark, data_root, "passengers").select("passenger_id"))}
     table, rejects, placeholders, audits = feed_model.apply_bookings(base, feed, known)
 
-    wh = jobs.booking_change_run(spark, data_root)
-    got = {r["booking_no"]: (r["passenger_id"], r["booking_date"], r["total_amount"]) for r in _rows(wh.read("bookings"))}
+    tables = jobs.booking_change_run(spark, data_root)
+    got = {r["booking_no"]: (r["passenger_id"], r["booking_date"], r["total_amount"]) for r in _rows(tables.read("bookings"))}
     numbered_model = {s: a for s, a in audits.items() if a[1] is None}
     fixed = {k: v for k, v in got.items() if k < (1 << 62)}
     assert fixed == table
@@ -37,13 +37,13 @@ def test_booking_feed_matches_row_by_row_model(spark, feed_root):
     assert len(new_keys) == len(numbered_model)
     assert new_keys[0] > max(list(base) + [c["booking_no"] for c in feed if c["booking_no"] is not None])
 
-    rej = {r["seq"]: r["reject_reason"] for r in _rows(wh.read("booking_change_rejects"))}
+    rej = {r["seq"]: r["reject_reason"] for r in _rows(tables.rejects(feeds.BOOKINGS))}
     assert rej == rejects
 
-    ph = {r["passenger_id"] for r in _rows(wh.read("passengers"))} - known
+    ph = {r["passenger_id"] for r in _rows(tables.read("passengers"))} - known
     assert ph == placeholders
 
-    audit = {r["seq"]: r for r in _rows(wh.read("booking_audit"))}
+    audit = {r["seq"]: r for r in _rows(tables.audit_rows())}
     assert set(audit) == set(audits)
     for seq, (op, key, old, new) in audits.items():
         a = audit[seq]
@@ -67,10 +67,10 @@ def test_booking_feed_matches_row_by_row_model(spark, feed_root):
 
 
 def test_booking_feed_rerun_changes_nothing(spark, data_root):
-    wh = jobs.booking_change_run(spark, data_root)
-    before = wh.read("bookings").count(), wh.read("audit_log").count()
-    assert writes.apply_booking_feed(wh, read_table(spark, data_root, "booking_changes")) is False
-    assert (wh.read("bookings").count(), wh.read("audit_log").count()) == before
+    tables = jobs.booking_change_run(spark, data_root)
+    before = tables.read("bookings").count(), tables.read("audit_log").count()
+    assert tables.apply_bookings(read_table(spark, data_root, "booking_changes")) is False
+    assert (tables.read("bookings").count(), tables.read("audit_log").count()) == before
 
 
 def test_passenger_feed_matches_row_by_row_model(spark, feed_root):
@@ -81,12 +81,12 @@ def test_passenger_feed_matches_row_by_row_model(spark, feed_root):
     trains = {r["train_id"] for r in _rows(read_table(spark, data_root, "trains").select("train_id"))}
     table, rejects, placeholders = feed_model.apply_passengers(base, feed, trains, dt.datetime(2026, 1, 1))
 
-    wh = jobs.passenger_change_run(spark, data_root)
-    got = {r["passenger_id"]: (r["passenger_fname"], r["passenger_lname"], r["passenger_dob"], r["passenger_age"], r["train_id"]) for r in _rows(wh.read("passengers"))}
+    tables = jobs.passenger_change_run(spark, data_root)
+    got = {r["passenger_id"]: (r["passenger_fname"], r["passenger_lname"], r["passenger_dob"], r["passenger_age"], r["train_id"]) for r in _rows(tables.read("passengers"))}
     assert got == table
-    rej = {r["seq"]: r["reject_reason"] for r in _rows(wh.read("passenger_change_rejects"))}
+    rej = {r["seq"]: r["reject_reason"] for r in _rows(tables.rejects(feeds.PASSENGERS))}
     assert rej == rejects
-    ph = {r["train_id"] for r in _rows(wh.read("trains"))} - trains
+    ph = {r["train_id"] for r in _rows(tables.read("trains"))} - trains
     assert ph == placeholders
 
 
