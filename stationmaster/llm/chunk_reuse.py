@@ -1,7 +1,7 @@
 """BPE encoding and decoding with reuse of content-defined chunks.
 
 A rolling hash over the bytes of a text decides where it is cut, so equal passages are cut alike
-wherever they stand.  A chunk that a worker has met before, in any document, is not encoded again.  A cut may
+wherever they stand.  A chunk that a worker still remembers, from any document, is not encoded again.  A cut may
 split a word, so the ends of two neighbouring chunks are joined and encoded anew: from the last blank of
 the one to the first blank of the other, where both agree with the encoding of the whole text, because no
 token and no rule of the tokenizer reaches across a blank.
@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 #: Bytes that the rolling hash spans, the mean and the least chunk size, and how much a worker remembers.
 WINDOW, MEAN_CHUNK, LEAST_CHUNK = 16, 1024, 256
-CHUNKS_KEPT, WORDS_KEPT, LONGEST_KEPT = 8_000, 200_000, 64
+CHUNKS_KEPT, WORDS_KEPT, LONGEST_KEPT = 8_000, 150_000, 64
 _BLANKS = b"\t\n\x0b\x0c\r "
 _GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, dtype=np.uint32)
 
@@ -61,15 +61,21 @@ class ChunkEncoder:
         self._tokenizer = t
         self._tokens = [t.id_to_token(i) for i in range(t.get_vocab_size())]
         self._words: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._chunks: dict[bytes, tuple[bytes, bytes, bytes]] = {}
 
     def _new_word(self, word: bytes) -> bytes:
-        """Token ids of a run of bytes without blanks."""
-        ids = self._tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
-        out = np.array(ids, dtype="<u4").tobytes()
+        """Token ids of a run of bytes without blanks that isn't among the latest words.
+
+        When these are `WORDS_KEPT`, they become the older ones; words used again come back from there.
+        """
+        out = self._older.get(word)
+        if out is None:
+            ids = self._tokenizer.encode(word.decode("utf-8"), add_special_tokens=False).ids
+            out = np.array(ids, dtype="<u4").tobytes()
         if len(word) <= LONGEST_KEPT:
             if len(self._words) >= WORDS_KEPT:
-                self._words.clear()
+                self._words, self._older = {}, self._words
             self._words[word] = out
         return out
 
