@@ -43,16 +43,12 @@ def decimal_round(value: Column, places: int, precision: int) -> Column:
 def exact_mean(c: str | Column, places: int = 6, precision: int = 14) -> Column:
     """Mean of the non-NULL values, exactly rounded: sum / count."""
     c = col(c)
-    return _mean_of(F.sum(c), F.count(c), places, precision)
-
-
-def _mean_of(total: Column, n: Column, places: int, precision: int) -> Column:
-    return decimal_round(F.try_divide(total, n.cast(T.DecimalType(20, 0))), places, precision)
+    return rounded_ratio(F.sum(c), F.count(c), places, precision)
 
 
 def mean_from_parts(total: Column, n: Column, places: int = 6, precision: int = 14) -> Column:
     """Mean from an already aggregated sum and count of non-NULL values."""
-    return _mean_of(total, n, places, precision)
+    return rounded_ratio(total, n, places, precision)
 
 
 def rounded_ratio(n: Column, d: Column, places: int, precision: int) -> Column:

@@ -224,15 +224,18 @@ class ReservationTables:
             return False
         past = self.spark.table(name).where(F.col("batch") < batch)
         todo = changes.select(feed.schema.fieldNames()).dropDuplicates(["seq"])
-        todo = todo.join(past.select("seq"), "seq", "left_anti").checkpoint(eager=True)
+        if seen := not past.isEmpty():
+            todo = todo.join(past.select("seq"), "seq", "left_anti")
+        todo = todo.checkpoint(eager=True)
         if todo.isEmpty():
             return False
-        rows = known = self.own_rows(feed.table, before=batch)
-        asked = todo
-        # Keys of which a later change was handled already.
-        first = todo.groupBy(feed.key).agg(F.min("seq").alias("_first"))
-        late = past.join(first, feed.key).where("seq > _first").select(feed.key).distinct().checkpoint(eager=True)
-        if again := not late.isEmpty():
+        rows = known = self.own_rows(feed.table, before=batch) if seen else self.stored(feed.table)
+        asked, again = todo, False
+        if seen:  # keys of which a later change was handled already
+            first = todo.groupBy(feed.key).agg(F.min("seq").alias("_first"))
+            late = past.join(first, feed.key).where("seq > _first").select(feed.key).distinct().checkpoint(eager=True)
+            again = not late.isEmpty()
+        if again:
             earlier = past.join(late, feed.key, "left_semi")
             origin = earlier.groupBy(feed.key).agg(F.min_by("before", "batch").alias("_row")).where("_row is not null").select("_row.*")
             rows = known.join(late, feed.key, "left_anti").unionByName(origin)
@@ -260,7 +263,7 @@ class ReservationTables:
         if todo.where((F.col("op") == INSERT) & F.col(feed.key).isNull()).isEmpty():
             return RESERVED_KEY_BASE
         tops = [df.agg(F.max(feed.key)).first()[0] for df in (self.stored(feed.table), past, todo)]
-        return max(RESERVED_KEY_BASE, *(t + 1 for t in tops if t is not None))
+        return max([RESERVED_KEY_BASE, *(t + 1 for t in tops if t is not None)])
 
     def _numbered(self, out: DataFrame, past: DataFrame) -> DataFrame:
         """Audit ids for the accepted changes, in the order of their seq, above all given before."""

@@ -1,16 +1,26 @@
-"""Route walk: derived tree against a recursive DuckDB query, and the nine-route sample."""
+"""Route walk: the stored network against a walk in plain Python, and a small network of odd routes."""
 
 from stationmaster import jobs
 from stationmaster.operators import hierarchy
-from tests.oracle import check
+from stationmaster.sources.tables import read_table
 
 
-def test_route_tree_matches_sql(spark, data_root):
-    check(jobs.route_tree(spark, data_root), data_root, hierarchy.ROUTE_TREE_SQL)
-
-
-def test_route_levels_matches_sql(spark, data_root):
-    check(jobs.route_levels(spark, data_root), data_root, hierarchy.ROUTE_LEVELS_SQL)
+def test_stored_network(spark, data_root):
+    children, expected = {}, {}
+    for r in read_table(spark, data_root, "routes").collect():
+        children.setdefault(r.parent_route_id, []).append(r)
+    queue = [(r, r.route_name, 0) for r in children[None]]
+    for r, path, depth in queue:
+        expected[r.route_id] = (path, depth, "  " * depth)
+        for c in children.get(r.route_id, []):
+            queue.append((c, None if path is None or c.route_name is None else f"{path} > {c.route_name}", depth + 1))
+    assert max(depth for _, depth, _ in expected.values()) > 20
+    tree = jobs.route_tree(spark, data_root).collect()
+    assert {r.route_id: (r.route_path, r.depth, r.indentation) for r in tree} == expected and len(tree) == len(expected)
+    paths = [r.route_path for r in tree]
+    assert paths == sorted(paths, key=lambda p: (p is not None, (p or "").encode()))
+    levels = jobs.route_levels(spark, data_root).collect()
+    assert {r.route_id: r.level for r in levels} == {k: depth for k, (_, depth, _) in expected.items()} and len(levels) == len(expected)
 
 
 def test_small_tree_with_dangling_cycle_and_null_name(spark):
