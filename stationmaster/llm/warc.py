@@ -216,4 +216,4 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     schema = "key string, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to string, html string"
     files = spark.read.parquet(f"{path}/{MANIFEST}").select("file")
-    return files.repartition(max(1, files.count())).mapInPandas(read, schema)
+    return files.coalesce(1).repartition(max(1, files.count())).mapInPandas(read, schema)
