@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from stationmaster.llm.memory import give_back
+
 #: Bytes that the rolling hash spans, the mean and the least chunk size, and how much a worker remembers.
 WINDOW, MEAN_CHUNK, LEAST_CHUNK = 16, 1024, 256
 CHUNKS_KEPT, WORDS_KEPT, LONGEST_KEPT = 8_000, 150_000, 64
@@ -144,5 +146,6 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", i
             found = [encoder.encode(x.as_py() or "") for x in texts]
             plain = pa.array([encoder.decode(x) for x in found], pa.string())
             yield pa.StructArray.from_arrays([pa.array(found, pa.binary()), plain], names=["ids", "decoded"])
+        give_back()
 
     return docs.withColumn("_both", both(F.col(text))).withColumns({ids: F.col("_both.ids"), decoded: F.col("_both.decoded")}).drop("_both")

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from stationmaster.llm import bloom
 from stationmaster.llm.components import components
 from stationmaster.llm.hashing import Prefixes, mixed
+from stationmaster.llm.memory import give_back
 from stationmaster.llm.text import whole
 from stationmaster.session import ensure_checkpoint_dir
 
@@ -183,6 +184,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
     def whole_set(batch: pa.Array) -> pa.Array:
         sets = shingle_sets((t.as_py() for t in batch), size)
         sums = np.array([(len(s), s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)) for s in sets], dtype=np.uint64).reshape(-1, 3)
+        give_back()
         return pa.StructArray.from_arrays([pa.array(sums[:, 0].astype(np.int64)), pa.array([x.tobytes() for x in sums], pa.binary())], names=["n", "same"])
 
     members = texts.select("id", whole_set("text").alias("o")).select("id", "o.*").checkpoint()
@@ -203,6 +205,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
             parts.append(np.maximum((np.exp2(logs[first] / 4.0) - usual) / _GRAM_ROWS, 1))
             sizes.append(len(first))
             need.append(min(apart + 1, len(first)))
+        give_back()
         columns = [pa.array(np.concatenate(grams)), pa.array(np.concatenate(near)), pa.array(np.ceil(np.concatenate(parts)).astype(np.int32))]
         lists = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes).astype(np.int32)), pa.StructArray.from_arrays(columns, names=["gram", "near", "parts"]))
         return pa.StructArray.from_arrays([pa.array(need, pa.int32()), lists], names=["need", "grams"])
@@ -238,6 +241,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", size
             _, ids, sets = zip(*group, strict=True)
             ids = np.array(ids)
             yield pd.DataFrame({"a": ids, "b": ids[tree_join(list(sets), percent)]})
+        give_back()
 
     kind = docs.schema[key].dataType.simpleString()
     found = components(together.mapInPandas(link, f"a {kind}, b {kind}"))
