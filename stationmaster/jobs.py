@@ -19,6 +19,7 @@ from stationmaster.plans import bookings as bk
 from stationmaster.plans import customers as cu
 from stationmaster.plans import distribution as ds
 from stationmaster.plans import declared, feeds
+from stationmaster.plans import journeys as jn
 from stationmaster.plans import passengers as ps
 from stationmaster.plans import planning as pn
 from stationmaster.plans import quality as ql
@@ -241,6 +242,11 @@ def travel_durations(spark: SparkSession, root: str) -> DataFrame:
     return tr.travel_durations(_t(spark, root))
 
 
+def earliest_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """The earliest arrival between any two stations from the start of 2024 on."""
+    return jn.earliest_arrivals(read_table(spark, root, "trains"), dt.datetime(2024, 1, 1))
+
+
 def trains_per_name(spark: SparkSession, root: str) -> DataFrame:
     return tr.trains_per_name(_t(spark, root))
 

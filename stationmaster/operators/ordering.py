@@ -14,8 +14,11 @@ An unpartitioned window moves every row into one task.  Instead:
 3. `key_stats` gives the peer-group statistics of a non-unique key (rank,
    dense rank, cumulative distribution, RANGE-frame sums) by first reducing to
    one row per distinct key, which collapses a hot key into one row, then
-   ordering those rows.  Joining them back is an equi-join on the key; a hot
-   key there is split by adaptive skew-join handling.
+   ordering those rows.
+4. `ranked` gives every row its position, rank and neighbours from one staged
+   frame: windows run inside the range partitions, and what crosses their
+   borders comes from one summary row per partition.  No row is joined back on
+   its key, so a key with a third of all rows is as good as any other.
 
 Ties must be broken by a unique column for positions to be deterministic.
 """
@@ -23,6 +26,7 @@ Ties must be broken by a unique column for positions to be deterministic.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -204,10 +208,147 @@ def key_stats(
     )
 
 
-def join_key_stats(df: DataFrame, stats: DataFrame, key: str) -> DataFrame:
-    """Attach `key_stats` rows to every row with that key; NULL keys match NULL."""
-    s = stats.withColumnRenamed(key, "_stat_key")
-    return df.join(s, df[key].eqNullSafe(s["_stat_key"])).drop("_stat_key")
+@dataclass(frozen=True)
+class _Run:
+    """The rows of one key inside one range partition."""
+
+    key: object
+    rows: int
+    sums: tuple
+
+
+def _add(a, b):
+    """Sum in which NULL counts only when there is nothing else."""
+    return b if a is None else a if b is None else a + b
+
+
+def _borders(parts: Sequence[dict]) -> list[tuple]:
+    """Per range partition in order, what its rows must add to ranks and sums counted inside it.
+
+    (rows before, distinct keys before, rank of the first key, last position of the last key, sums before,
+    sums up to the end of the last key).  A key may go on through any number of partitions.
+    """
+    forward, rows, keys, sums, last = [], 0, 0, None, None
+    for p in parts:
+        goes_on = last is not None and last[0] == p["first"].key
+        first_rank = last[1] if goes_on else rows + 1
+        keys -= goes_on
+        forward.append((rows, keys, first_rank, sums or (None,) * len(p["sums"])))
+        last = (p["last"].key, first_rank if p["keys"] == 1 else rows + p["rows"] - p["last"].rows + 1)
+        rows, keys = rows + p["rows"], keys + p["keys"]
+        sums = tuple(map(_add, forward[-1][3], p["sums"]))
+    out, following = [], None
+    for p, (before, distinct, first_rank, sums_before) in zip(reversed(parts), reversed(forward)):
+        end, end_sums = before + p["rows"], tuple(map(_add, sums_before, p["sums"]))
+        if following is not None and following[0] == p["last"].key:
+            end, end_sums = following[1:]
+        out.append((before, distinct, first_rank, end, sums_before, end_sums))
+        whole = p["keys"] == 1
+        first_end = end if whole else before + p["first"].rows
+        following = (p["first"].key, first_end, end_sums if whole else tuple(map(_add, sums_before, p["first"].sums)))
+    return out[::-1]
+
+
+def ranked(
+    df: DataFrame,
+    key: str,
+    ties: Sequence[Column],
+    descending: bool = False,
+    sums: Sequence[str] = (),
+    beside: Sequence[str] = (),
+    parts: int | None = None,
+) -> DataFrame:
+    """Every row with its place in the order (key, ties), as windows over the whole table would give it.
+
+    `ties` orders the rows of one key; a unique column must be among them.  Added are `_pos` (row number),
+    `_rank`, `_dense`, `_through` (rows up to and including the peers), `_total`, for each column c in `sums`
+    `_through_<c>` (its sum up to and including the peers), and for each c in `beside` `prev_<c>` and
+    `next_<c>`, from the neighbouring rows with the same key.  NULL keys are peers and count as the lowest.
+    """
+    spark = df.sparkSession
+    by_key = sort_col(key, descending)
+    staged = stage(df, [by_key, *ties], parts).withColumn("_key", F.col(key))
+    here = F.struct(F.col("_key"), *beside)
+    runs = staged.groupBy("_part", "_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min("_idx").alias("at"),
+        F.min_by(here, "_idx").alias("top"),
+        F.max_by(here, "_idx").alias("end"),
+        F.struct(F.lit(0).alias("none"), *[F.sum(c).alias(f"sum{i}") for i, c in enumerate(sums)]).alias("sums"),
+    )
+    run = F.struct("_key", "rows", "sums")
+    summary = runs.groupBy("_part").agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("keys"),
+        F.min_by(run, "at").alias("first"),
+        F.max_by(run, "at").alias("last"),
+        F.min_by("top", "at").alias("top"),
+        F.max_by("end", "at").alias("end"),
+        *[F.sum(f"sums.sum{i}").alias(f"sum{i}") for i in range(len(sums))],
+    )
+    found = sorted(summary.collect(), key=lambda r: r["_part"])  # one row per range partition
+    borders = _borders(
+        [
+            {
+                "rows": r["rows"],
+                "keys": r["keys"],
+                "first": _Run(r["first"]["_key"], r["first"]["rows"], tuple(r["first"]["sums"])[1:]),
+                "last": _Run(r["last"]["_key"], r["last"]["rows"], tuple(r["last"]["sums"])[1:]),
+                "sums": tuple(r[f"sum{i}"] for i in range(len(sums))),
+            }
+            for r in found
+        ]
+    )
+    edge = summary.schema["top"].dataType
+    sum_types = [summary.schema[f"sum{i}"].dataType for i in range(len(sums))]
+    schema = T.StructType(
+        [T.StructField("_part", T.IntegerType())]
+        + [T.StructField(c, T.LongType()) for c in ("_before", "_keys_before", "_first_rank", "_last_end", "_rows")]
+        + [T.StructField("_above", edge), T.StructField("_below", edge)]
+        + [T.StructField(f"_sum_before{i}", t) for i, t in enumerate(sum_types)]
+        + [T.StructField(f"_sum_end{i}", t) for i, t in enumerate(sum_types)]
+    )
+    ends = [None, *[r["end"] for r in found[:-1]]]
+    tops = [*[r["top"] for r in found[1:]], None]
+    table = [
+        (r["_part"], *b[:4], r["rows"], above, below, *b[4], *b[5])
+        for r, b, above, below in zip(found, borders, ends, tops)
+    ]
+    x = staged.join(F.broadcast(spark.createDataFrame(table, schema)), "_part")
+    rows = Window.partitionBy("_part").orderBy(by_key, *ties)
+    if beside:
+        x = x.withColumns({"_prev": F.lag(here).over(rows), "_next": F.lead(here).over(rows)})
+    peers = Window.partitionBy("_part").orderBy(by_key)
+    x = x.withColumns(
+        {
+            "_r": F.rank().over(peers),
+            "_d": F.dense_rank().over(peers),
+            "_t": F.count(F.lit(1)).over(peers),
+            **{f"_s{i}": F.sum(c).over(peers) for i, c in enumerate(sums)},
+        }
+    )
+    at_end = F.col("_t") == F.col("_rows")
+    added = {
+        "_pos": F.col("_before") + F.col("_idx") + F.lit(1),
+        "_rank": F.when(F.col("_r") == 1, F.col("_first_rank")).otherwise(F.col("_before") + F.col("_r")),
+        "_dense": F.col("_keys_before") + F.col("_d"),
+        "_through": F.when(at_end, F.col("_last_end")).otherwise(F.col("_before") + F.col("_t")),
+        "_total": F.lit(sum(r["rows"] for r in found)).cast("bigint"),
+    }
+    for i, c in enumerate(sums):
+        before, inside = F.col(f"_sum_before{i}"), F.col(f"_s{i}")
+        upto = F.coalesce(before + inside, before, inside)
+        added[f"_through_{c}"] = F.when(at_end, F.col(f"_sum_end{i}")).otherwise(upto)
+    for side, near, border in (("prev", "_prev", "_above"), ("next", "_next", "_below")) if beside else ():
+        row = F.coalesce(near, border)
+        for c in beside:
+            added[f"{side}_{c}"] = F.when(row["_key"].eqNullSafe(F.col("_key")), row[c])
+    return x.select(*df.columns, *[e.alias(n) for n, e in added.items()])
+
+
+def place_in_key() -> Column:
+    """1-based place of a `ranked` row among the rows with its key."""
+    return (F.col("_pos") - F.col("_rank") + F.lit(1)).cast("int")
 
 
 def ntile(pos: Column, n: Column, tiles: int) -> Column:
@@ -227,21 +368,3 @@ def percent_rank(rank: Column, n: Column) -> Column:
     return F.when(n <= 1, F.lit(0.0)).otherwise(
         (rank - F.lit(1)).cast("double") / (n - F.lit(1)).cast("double")
     )
-
-
-def neighbours(
-    df: DataFrame, pos: str, columns: Sequence[str], lag_prefix: str = "prev_", lead_prefix: str = "next_"
-) -> DataFrame:
-    """Values of `columns` from the rows at position pos-1 and pos+1.
-
-    Two equi-joins on a unique position: no key is hot, so no task takes
-    more than its share.
-    """
-    prev = df.select(
-        (F.col(pos) + F.lit(1)).alias("_p"), *[F.col(c).alias(lag_prefix + c) for c in columns]
-    )
-    nxt = df.select(
-        (F.col(pos) - F.lit(1)).alias("_p"), *[F.col(c).alias(lead_prefix + c) for c in columns]
-    )
-    out = df.join(prev, df[pos] == prev["_p"], "left").drop("_p")
-    return out.join(nxt, out[pos] == nxt["_p"], "left").drop("_p")

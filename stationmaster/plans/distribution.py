@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stationmaster.operators.ordering import join_key_stats, key_stats, ntile, percent_rank, positions
+from stationmaster.operators.ordering import key_stats, ntile, percent_rank, ranked
 from stationmaster.operators.relational import split_join
 from stationmaster.plans.duck import cents
 
@@ -119,11 +119,8 @@ def amount_deviations(b: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("rows"),
         )
     ).scalar()
-    ranks = key_stats(b.select("total_amount"), "total_amount", descending=False, nulls_first=True)
     dev = (F.col("total_amount") - m["mean"]).cast("double")
-    return join_key_stats(
-        b.select("booking_no", "total_amount"), ranks.select("total_amount", "_rank"), "total_amount"
-    ).select(
+    return ranked(b.select("booking_no", "total_amount"), "total_amount", [F.col("booking_no").asc()]).select(
         "booking_no",
         "total_amount",
         dev.alias("deviation_from_mean"),
@@ -157,9 +154,7 @@ def booking_ranks(b: DataFrame, p: DataFrame) -> DataFrame:
     j = split_join(b, p.select("passenger_id", "passenger_fname", "passenger_lname"), "passenger_id").select(
         "booking_no", "passenger_fname", "passenger_lname", "total_amount"
     )
-    peers = key_stats(j.select("total_amount"), "total_amount", descending=True, nulls_first=False)
-    ordered = positions(j, [F.col("total_amount").desc_nulls_last(), F.col("booking_no").asc()])
-    return join_key_stats(ordered, peers.select("total_amount", "_rank", "_dense"), "total_amount").select(
+    return ranked(j, "total_amount", [F.col("booking_no").asc()], descending=True).select(
         "booking_no",
         "passenger_fname",
         "passenger_lname",
@@ -184,10 +179,7 @@ def booking_percentiles(b: DataFrame, p: DataFrame) -> DataFrame:
     j = split_join(b, p.select("passenger_id", "passenger_fname", "passenger_lname"), "passenger_id").select(
         "booking_no", "passenger_fname", "passenger_lname", "total_amount"
     )
-    peers = key_stats(j.select("total_amount"), "total_amount", descending=False, nulls_first=True)
-    ordered = positions(j, [F.col("total_amount").asc_nulls_first(), F.col("booking_no").asc()])
-    x = join_key_stats(ordered, peers.select("total_amount", "_rank", "_through", "_total"), "total_amount")
-    return x.select(
+    return ranked(j, "total_amount", [F.col("booking_no").asc()]).select(
         "booking_no",
         "passenger_fname",
         "passenger_lname",
@@ -209,20 +201,16 @@ FROM bookings b JOIN passengers p ON b.passenger_id = p.passenger_id
 
 def booking_running_total(b: DataFrame) -> DataFrame:
     """Running total of amounts in booking-time order (peers share a total) and amount rank."""
-    by_time = key_stats(
-        b.select("booking_date", "total_amount"), "booking_date", nulls_first=True, sums=["total_amount"]
-    ).select("booking_date", F.col("_through_total_amount").alias("running_total"))
-    by_amount = key_stats(b.select("total_amount"), "total_amount", descending=True, nulls_first=False).select(
-        "total_amount", F.col("_rank").alias("amount_rank")
-    )
-    x = join_key_stats(b.select("booking_no", "booking_date", "total_amount"), by_time, "booking_date")
-    x = join_key_stats(x, by_amount, "total_amount")
+    no = [F.col("booking_no").asc()]
+    timed = ranked(b.select("booking_no", "booking_date", "total_amount"), "booking_date", no, sums=["total_amount"])
+    timed = timed.select("booking_no", "booking_date", "total_amount", F.col("_through_total_amount").alias("running_total"))
+    x = ranked(timed, "total_amount", no, descending=True)
     return x.select(
         "booking_no",
         "booking_date",
         "total_amount",
         F.col("running_total").cast(T.DecimalType(30, 2)).alias("running_total"),
-        F.col("amount_rank").cast("int").alias("amount_rank"),
+        F.col("_rank").cast("int").alias("amount_rank"),
     )
 
 

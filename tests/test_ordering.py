@@ -7,10 +7,10 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stationmaster.operators.ordering import join_key_stats, key_stats, ntile, percent_rank, positions
+from stationmaster.operators.ordering import key_stats, ntile, percent_rank, place_in_key, positions, ranked
 
 ROWS = st.lists(
-    st.tuples(st.one_of(st.none(), st.integers(min_value=-3, max_value=6)), st.integers(min_value=0, max_value=9)),
+    st.tuples(st.one_of(st.none(), st.integers(min_value=-3, max_value=6)), st.one_of(st.none(), st.integers(min_value=0, max_value=9))),
     min_size=1,
     max_size=60,
 )
@@ -27,6 +27,7 @@ def test_matches_native_windows(spark, rows, parts, descending):
     df = _frame(spark, rows)
     key = F.col("amount").desc_nulls_last() if descending else F.col("amount").asc_nulls_first()
     native = Window.orderBy(key)
+    within = Window.partitionBy("amount").orderBy("id")
     expected = {
         r.id: r
         for r in df.select(
@@ -38,23 +39,26 @@ def test_matches_native_windows(spark, rows, parts, descending):
             F.percent_rank().over(native).alias("pr"),
             F.cume_dist().over(native).alias("cd"),
             F.sum("grp").over(native.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("rs"),
+            F.row_number().over(within).alias("place"),
+            F.lag("grp").over(within).alias("before"),
+            F.lead("grp").over(within).alias("after"),
         ).collect()
     }
-    ordered = positions(df, [key, F.col("id").asc()], parts=parts)
-    stats = key_stats(df, "amount", descending=descending, nulls_first=not descending, sums=["grp"], parts=parts)
-    got = join_key_stats(ordered, stats, "amount").select(
-        "id",
-        "_pos",
+    x = ranked(df, "amount", [F.col("id").asc()], descending, sums=["grp"], beside=["grp"], parts=parts)
+    got = x.select(
+        "*",
         ntile(F.col("_pos"), F.col("_total"), 4).alias("tile"),
-        "_rank",
-        "_dense",
         percent_rank(F.col("_rank"), F.col("_total")).alias("pr"),
         (F.col("_through") / F.col("_total")).alias("cd"),
-        "_through_grp",
+        place_in_key().alias("place"),
     )
+    stats = {r.amount: r for r in key_stats(df, "amount", descending=descending, sums=["grp"], parts=parts).collect()}
     for r in got.collect():
         e = expected[r.id]
         assert (r._pos, r.tile, r._rank, r._dense, r._through_grp) == (e.rn, e.tile, e.rk, e.dr, e.rs)
+        assert (r.place, r.prev_grp, r.next_grp) == (e.place, e.before, e.after)
+        peers = stats[r.amount]
+        assert (peers._rank, peers._dense, peers._through, peers._through_grp) == (e.rk, e.dr, r._through, e.rs)
         assert abs(r.pr - e.pr) < 1e-12 and abs(r.cd - e.cd) < 1e-12
 
 
