@@ -19,6 +19,7 @@ from stationmaster.plans import bookings as bk
 from stationmaster.plans import customers as cu
 from stationmaster.plans import distribution as ds
 from stationmaster.plans import declared, feeds
+from stationmaster.plans import history as hs
 from stationmaster.plans import journeys as jn
 from stationmaster.plans import passengers as ps
 from stationmaster.plans import planning as pn
@@ -479,6 +480,20 @@ def apply_passenger_changes(spark: SparkSession, root: str) -> DataFrame:
     return passenger_change_run(spark, root).read("passengers")
 
 
+#: No change of the stored feeds takes effect earlier.
+FEED_BEGINS = dt.datetime(2025, 7, 1)
+
+
+def passenger_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each passenger with the period in which it was valid."""
+    return hs.passenger_history(passenger_change_run(spark, root), FEED_BEGINS)
+
+
+def train_revenue_when_booked(spark: SparkSession, root: str) -> DataFrame:
+    """Each train's bookings and revenue by the passengers' trains when booking, beside those by their present ones."""
+    return hs.train_revenue_when_booked(read_table(spark, root, "trains"), apply_booking_changes(spark, root), passenger_history(spark, root))
+
+
 # --- repairs -------------------------------------------------------------------
 
 

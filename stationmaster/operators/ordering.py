@@ -222,6 +222,13 @@ def _add(a, b):
     return b if a is None else a if b is None else a + b
 
 
+def _larger(a, b):
+    return b if a is None else a if b is None else max(a, b)
+
+
+_COMBINE = {"sum": _add, "max": _larger}
+
+
 def _borders(parts: Sequence[dict]) -> list[tuple]:
     """Per range partition in order, what its rows must add to ranks and sums counted inside it.
 
@@ -256,6 +263,7 @@ def ranked(
     descending: bool = False,
     sums: Sequence[str] = (),
     beside: Sequence[str] = (),
+    so_far: dict[str, str] | None = None,
     parts: int | None = None,
 ) -> DataFrame:
     """Every row with its place in the order (key, ties), as windows over the whole table would give it.
@@ -263,9 +271,11 @@ def ranked(
     `ties` orders the rows of one key; a unique column must be among them.  Added are `_pos` (row number),
     `_rank`, `_dense`, `_through` (rows up to and including the peers), `_total`, for each column c in `sums`
     `_through_<c>` (its sum up to and including the peers), and for each c in `beside` `prev_<c>` and
-    `next_<c>`, from the neighbouring rows with the same key.  NULL keys are peers and count as the lowest.
+    `next_<c>`, from the neighbouring rows with the same key.  For each c in `so_far`, `so_far_<c>` is its
+    "sum" or "max" (the value given) over the rows of the key up to this one.  NULL keys are peers and
+    count as the lowest.
     """
-    spark = df.sparkSession
+    spark, so_far = df.sparkSession, so_far or {}
     by_key = sort_col(key, descending)
     staged = stage(df, [by_key, *ties], parts).withColumn("_key", F.col(key))
     here = F.struct(F.col("_key"), *beside)
@@ -275,8 +285,9 @@ def ranked(
         F.min_by(here, "_idx").alias("top"),
         F.max_by(here, "_idx").alias("end"),
         F.struct(F.lit(0).alias("none"), *[F.sum(c).alias(f"sum{i}") for i, c in enumerate(sums)]).alias("sums"),
+        F.struct(F.lit(0).alias("none"), *[getattr(F, how)(c).alias(c) for c, how in so_far.items()]).alias("far"),
     )
-    run = F.struct("_key", "rows", "sums")
+    run = F.struct("_key", "rows", "sums", "far")
     summary = runs.groupBy("_part").agg(
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("keys"),
@@ -299,7 +310,15 @@ def ranked(
             for r in found
         ]
     )
+    carried, key_far, key_above = [], None, None
+    for r in found:  # what the first key of a partition brings along from the ones before
+        brought = key_far if carried and key_above == r["first"]["_key"] else dict.fromkeys(so_far)
+        carried.append(tuple(brought.values()))
+        key_far, key_above = {c: r["last"]["far"][c] for c in so_far}, r["last"]["_key"]
+        if r["keys"] == 1:
+            key_far = {c: _COMBINE[how](brought[c], key_far[c]) for c, how in so_far.items()}
     edge = summary.schema["top"].dataType
+    far_types = [summary.schema["last"].dataType["far"].dataType[c].dataType for c in so_far]
     sum_types = [summary.schema[f"sum{i}"].dataType for i in range(len(sums))]
     schema = T.StructType(
         [T.StructField("_part", T.IntegerType())]
@@ -307,17 +326,21 @@ def ranked(
         + [T.StructField("_above", edge), T.StructField("_below", edge)]
         + [T.StructField(f"_sum_before{i}", t) for i, t in enumerate(sum_types)]
         + [T.StructField(f"_sum_end{i}", t) for i, t in enumerate(sum_types)]
+        + [T.StructField(f"_brought_{c}", t) for c, t in zip(so_far, far_types)]
     )
     ends = [None, *[r["end"] for r in found[:-1]]]
     tops = [*[r["top"] for r in found[1:]], None]
     table = [
-        (r["_part"], *b[:4], r["rows"], above, below, *b[4], *b[5])
-        for r, b, above, below in zip(found, borders, ends, tops)
+        (r["_part"], *b[:4], r["rows"], above, below, *b[4], *b[5], *far)
+        for r, b, above, below, far in zip(found, borders, ends, tops, carried)
     ]
     x = staged.join(F.broadcast(spark.createDataFrame(table, schema)), "_part")
     rows = Window.partitionBy("_part").orderBy(by_key, *ties)
     if beside:
         x = x.withColumns({"_prev": F.lag(here).over(rows), "_next": F.lead(here).over(rows)})
+    if so_far:
+        upto = Window.partitionBy("_part", "_key").orderBy(*ties).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        x = x.withColumns({f"_far_{c}": getattr(F, how)(c).over(upto) for c, how in so_far.items()})
     peers = Window.partitionBy("_part").orderBy(by_key)
     x = x.withColumns(
         {
@@ -339,6 +362,10 @@ def ranked(
         before, inside = F.col(f"_sum_before{i}"), F.col(f"_s{i}")
         upto = F.coalesce(before + inside, before, inside)
         added[f"_through_{c}"] = F.when(at_end, F.col(f"_sum_end{i}")).otherwise(upto)
+    for c, how in so_far.items():
+        brought, inside = F.when(F.col("_r") == 1, F.col(f"_brought_{c}")), F.col(f"_far_{c}")
+        both = brought + inside if how == "sum" else F.greatest(brought, inside)
+        added[f"so_far_{c}"] = F.coalesce(both, brought, inside)
     for side, near, border in (("prev", "_prev", "_above"), ("next", "_next", "_below")) if beside else ():
         row = F.coalesce(near, border)
         for c in beside:

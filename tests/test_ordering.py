@@ -28,6 +28,7 @@ def test_matches_native_windows(spark, rows, parts, descending):
     key = F.col("amount").desc_nulls_last() if descending else F.col("amount").asc_nulls_first()
     native = Window.orderBy(key)
     within = Window.partitionBy("amount").orderBy("id")
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     expected = {
         r.id: r
         for r in df.select(
@@ -42,9 +43,13 @@ def test_matches_native_windows(spark, rows, parts, descending):
             F.row_number().over(within).alias("place"),
             F.lag("grp").over(within).alias("before"),
             F.lead("grp").over(within).alias("after"),
+            F.sum("grp").over(so_far).alias("sum_so_far"),
+            F.max("grp").over(so_far).alias("max_so_far"),
         ).collect()
     }
-    x = ranked(df, "amount", [F.col("id").asc()], descending, sums=["grp"], beside=["grp"], parts=parts)
+    df = df.withColumn("same", F.col("grp"))
+    far = {"grp": "sum", "same": "max"}
+    x = ranked(df, "amount", [F.col("id").asc()], descending, sums=["grp"], beside=["grp"], so_far=far, parts=parts)
     got = x.select(
         "*",
         ntile(F.col("_pos"), F.col("_total"), 4).alias("tile"),
@@ -57,6 +62,7 @@ def test_matches_native_windows(spark, rows, parts, descending):
         e = expected[r.id]
         assert (r._pos, r.tile, r._rank, r._dense, r._through_grp) == (e.rn, e.tile, e.rk, e.dr, e.rs)
         assert (r.place, r.prev_grp, r.next_grp) == (e.place, e.before, e.after)
+        assert (r.so_far_grp, r.so_far_same) == (e.sum_so_far, e.max_so_far)
         peers = stats[r.amount]
         assert (peers._rank, peers._dense, peers._through, peers._through_grp) == (e.rk, e.dr, r._through, e.rs)
         assert abs(r.pr - e.pr) < 1e-12 and abs(r.cd - e.cd) < 1e-12
