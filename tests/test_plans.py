@@ -16,6 +16,8 @@ READ_ONLY = [
     and getattr(jobs, name).__module__ == jobs.__name__
     and name
     not in {
+        "new_database",
+        "reservation_tables",
         "ingest_core_tables",
         "booking_change_run",
         "passenger_change_run",
