@@ -120,6 +120,13 @@ def test_small_sets_that_must_link_do(spark):
     assert len(rows) > 300 and {r.doc_id: r.component_id for r in got} == expected
 
 
+def test_a_common_quotation_brings_no_texts_together(spark):
+    rows = [(text, 5, gram) for text in range(40) for gram in (1, *range(100 + text // 2 * 10, 108 + text // 2 * 10))]
+    grams = spark.createDataFrame(rows, "id long, need int, gram long").withColumn("parts", F.lit(1))
+    found = prefix_tree_join.blocks_of(grams).collect()
+    assert {r["node"]: r["component"] for r in found} == {i: i - i % 2 for i in range(40)}
+
+
 def test_shared_lines(docs, nothing):
     key = lambda line: line.strip(BLANKS).translate(TO_LOWER)
     texts, holders = odd_texts(), {}
