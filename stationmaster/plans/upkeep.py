@@ -141,16 +141,17 @@ def compact_tables(
 ) -> DataFrame:
     """Rewrite each table into about size / target_bytes files; rows and schema unchanged.
 
-    The file count comes from the catalog's size statistic; a repartition
-    spreads rows evenly over that many files.  Statistics are refreshed
-    afterwards.
+    The file count comes from the catalog's size statistic.  Each task reads
+    neighbouring pieces of the old files and writes them as one new file, so
+    rows never pass through a shuffle, where they take several times their
+    stored size.  Statistics are refreshed afterwards.
     """
     stored = ReservationTables(spark, db)
     rows = []
     for t in tables:
         name = f"{db}.{t}"
         files = max(1, math.ceil(_table_bytes(spark, name) / target_bytes))
-        stored.publish(t, (stored.read(t) if t == "audit_log" else stored.own_rows(t)).repartition(files))
+        stored.publish(t, (stored.read(t) if t == "audit_log" else stored.own_rows(t)).coalesce(files))
         spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS")
         rows.append((t, stored.read(t).count()))
     return _report(spark, rows, "table_name string, row_count bigint")

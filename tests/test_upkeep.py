@@ -10,6 +10,7 @@ import pytest
 
 from stationmaster import jobs
 from stationmaster.plans import upkeep
+from stationmaster.plans.feeds import ReservationTables
 from stationmaster.sources.catalog import table_folder
 from stationmaster.sources.tables import read_table
 
@@ -63,6 +64,18 @@ def test_compact_rewrites_into_fewer_files(spark, data_root):
     assert _same_rows(spark.table(f"{db}.bookings"), read_table(spark, data_root, "bookings"))
 
 
+def test_compaction_moves_no_rows_between_tasks(spark, data_root, monkeypatch):
+    plans, publish = [], ReservationTables.publish
+
+    def publish_and_note(self, table, rows):
+        plans.append(rows._jdf.queryExecution().toString())
+        publish(self, table, rows)
+
+    monkeypatch.setattr(ReservationTables, "publish", publish_and_note)
+    jobs.compact_tables(spark, data_root)
+    assert len(plans) == 4 and not any("RoundRobinPartitioning" in p or "REPARTITION_BY_NUM" in p for p in plans)
+
+
 def test_cluster_layout_lets_date_ranges_skip_files(spark, data_root):
     out = {r.table_name: r for r in jobs.cluster_tables(spark, data_root).collect()}
     assert out["bookings"].cluster_columns == "booking_date,total_amount"
