@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stationmaster import jobs, schemas
 from stationmaster.operators.changes import RESERVED_KEY_BASE
-from stationmaster.plans import declared, upkeep
+from stationmaster.plans import declared, feeds, upkeep
 from stationmaster.sources.tables import read_table, read_tables
 
 NAMES = ["bookings", "passengers", "trains", "audit_log"]
@@ -42,6 +42,16 @@ def test_maintained_tables_do_not_depend_on_batches_and_upkeep(spark, data_base)
     assert ids.distinct().count() == ids.count()
 
 
+def test_outcomes_stay_in_place_until_a_change_is_judged_again(spark, data_root):
+    # Made-up changes of one booking; the second batch comes late and has the first one judged again.
+    tables = jobs.reservation_tables(spark, "outcomes", data_root, NAMES)
+    change = lambda seq, amount: spark.createDataFrame([(seq, "INSERT", None, None, 1 << 50, None, None, Decimal(amount))], schemas.BOOKING_CHANGES)
+    tables.apply_bookings(change(2, 5))
+    assert "Exchange" not in tables.outcomes(feeds.BOOKINGS)._jdf.queryExecution().toString()
+    tables.apply_bookings(change(1, 6))
+    assert {r["seq"]: r["status"] for r in tables.outcomes(feeds.BOOKINGS).collect()} == {1: "accepted", 2: "rejected"}
+
+
 def test_numbering_restarts_after_emptying(spark, data_root):
     # A made-up booking without a number, before and after the tables are emptied.
     tables = jobs.reservation_tables(spark, "numbering", data_root, NAMES)
