@@ -4,6 +4,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -127,6 +128,27 @@ def test_a_common_quotation_brings_no_texts_together(spark):
     assert {r["node"]: r["component"] for r in found} == {i: i - i % 2 for i in range(40)}
 
 
+def test_hashes_met_twice_are_found_from_few_bytes(spark):
+    rng = np.random.default_rng(4)
+    own = [rng.integers(0, 1 << 64, 300_000, dtype=np.uint64) for _ in range(2)]
+    both = rng.integers(0, 1 << 64, 500, dtype=np.uint64)
+    packed = pd.concat([prefix_tree_join._packed(np.concatenate([x, both])) for x in own])
+    assert sum(len(zlib.compress(x, 1)) for x in packed["steps"]) < 4 * 600_000
+    rows = spark.createDataFrame(packed, "group int, steps binary")
+    found = {r["h"] for r in prefix_tree_join.met_twice(rows).collect()}
+    assert set(prefix_tree_join._cut_off(both).view(np.int64).tolist()) <= found and len(found) < 510
+
+
+def test_texts_without_shared_ngrams_send_no_rows(spark, monkeypatch):
+    # Made-up texts that have nothing in common, and one pair that differs in its last word.
+    texts = [prose(i, 80) for i in range(300)] + [prose(0, 80) + " more"]
+    sent, real = [], prefix_tree_join.blocks_of
+    monkeypatch.setattr(prefix_tree_join, "blocks_of", lambda grams: sent.append({r["id"] for r in grams.select("id").distinct().collect()}) or real(grams))
+    got = prefix_tree_join.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i % 300 for i in range(301)}
+    assert {0, 300} <= sent[0] and len(sent[0]) < 10
+
+
 def test_shared_lines(docs, nothing):
     key = lambda line: line.strip(BLANKS).translate(TO_LOWER)
     texts, holders = odd_texts(), {}
