@@ -80,6 +80,20 @@ def test_word_rules(docs, nothing):
     assert ngram_ratio.judge(nothing, nothing).count() == 0
 
 
+def test_trusted_documents_are_found_where_they_lie(spark):
+    docs = spark.range(0, 60_000, 1, 6).select(F.when(F.col("id") % 1000 != 7, F.col("id") * 7919).alias("doc_id"), F.spark_partition_id().cast("string").alias("text"))
+    trusted = spark.range(20_000).select((F.col("id") * 3 * 7919).alias("doc_id"))
+    trusted = trusted.union(trusted.limit(50)).union(spark.sql("select cast(null as bigint)"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables of any size
+    try:
+        got = ngram_ratio.mark_trusted(docs, trusted).withColumn("now", F.spark_partition_id().cast("string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(got) == 60_000 and all(r.now == r.text for r in got)
+    assert all(r.trusted == (r.id is not None and r.id % (3 * 7919) == 0) for r in got)
+
+
 def test_ngram_ratio_and_compression_tell_good_from_bad(spark):
     good, junk = [prose(i, 80) for i in range(60)], [prose(i, 80).replace(" ", "*** ") for i in range(100, 160)]
     table = spark.createDataFrame([(i, t, int(i < 60)) for i, t in enumerate(good + junk)], "doc_id long, text string, quality int")
