@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -189,6 +190,21 @@ def test_token_files(spark, docs, tmp_path):
         start += len(ids)
 
 
+def test_a_common_word_is_merged_once(monkeypatch):
+    monkeypatch.setattr(token_store, "WORDS_KEPT", 50)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, whole, merged = token_store.ByteEncoder(path), Tokenizer.from_file(path), Counter()
+    encoder.encode(pa.array(["x"]), 2)
+    merge = encoder._merge
+    encoder._merge = lambda letters: merged.update([letters]) or merge(letters)
+    rare = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(1000, 1400)]
+    for i in range(0, 400, 20):
+        texts = [f"A {' '.join(rare[i : i + 20])} common, common", "\tb  common \n common c ", "", "a <|endoftext|> b"]
+        got = encoder.encode(pa.array(texts), 2).to_pylist()
+        assert got == [[*whole.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert merged["Ġcommon"] == 1 and max(merged.values()) == 1
+
+
 def test_repeated_passages(docs, nothing):
     data = {i: (t or "").encode() for i, t in odd_texts().items()}
     seen = Counter(hashlib.md5(d[s : s + 400]).digest() for d in data.values() for s in range(len(d) - 399))
